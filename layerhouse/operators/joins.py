@@ -18,7 +18,7 @@ multiply rows. Three things keep them cheap at scale:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOT = "__hot_key"
@@ -36,10 +36,11 @@ def rows_within(df: DataFrame, bound: int) -> int | None:
 def left_lookup(
     base: DataFrame,
     lookup: DataFrame,
-    base_key: str,
-    lookup_key: str,
+    base_key: str | list[str],
+    lookup_key: str | list[str],
     cols: list[str],
     *,
+    condition: Column | None = None,
     lookup_rows: int | None = None,
     broadcast_max_rows: int = 1_000_000,
     hot_key_rows: int = 1_000_000,
@@ -47,35 +48,61 @@ def left_lookup(
 ) -> DataFrame:
     """Left-join ``base`` to ``lookup`` on ``base_key = lookup_key`` and add ``cols``.
 
-    ``lookup_rows`` may pass a known row count of ``lookup``; otherwise it is
-    checked against ``broadcast_max_rows``. Output columns: every base column,
-    then ``cols``.
+    Keys may be one column or a list of columns (all must be equal, NULL never
+    matches). ``condition`` is an extra join predicate over base columns and
+    ``cols``. ``lookup_rows`` may pass a known row count of ``lookup``;
+    otherwise it is checked against ``broadcast_max_rows``. Output columns:
+    every base column, then ``cols``.
     """
-    right = lookup.where(F.col(lookup_key).isNotNull()).select(
-        F.col(lookup_key).alias(RKEY), *[F.col(c) for c in cols]
+    bkeys = [base_key] if isinstance(base_key, str) else list(base_key)
+    lkeys = [lookup_key] if isinstance(lookup_key, str) else list(lookup_key)
+    rnames = [f"{RKEY}{i}" for i in range(len(lkeys))]
+    right_nn = None
+    for k in lkeys:
+        c = F.col(k).isNotNull()
+        right_nn = c if right_nn is None else right_nn & c
+    right = lookup.where(right_nn).select(
+        *[F.col(k).alias(r) for k, r in zip(lkeys, rnames)], *[F.col(c) for c in cols]
     )
     types = {f.name: f.dataType for f in right.schema.fields}
     out_cols = base.columns + cols
 
-    unkeyed = base.where(F.col(base_key).isNull()).select(
+    base_nn = None
+    for k in bkeys:
+        c = F.col(k).isNotNull()
+        base_nn = c if base_nn is None else base_nn & c
+    unkeyed = base.where(~base_nn).select(
         *base.columns, *[F.lit(None).cast(types[c]).alias(c) for c in cols]
     )
-    keyed = base.where(F.col(base_key).isNotNull())
+    keyed = base.where(base_nn)
+
+    def on(extra: Column | None = None) -> Column:
+        cond = None
+        for b, r in zip(bkeys, rnames):
+            e = F.col(b) == F.col(r)
+            cond = e if cond is None else cond & e
+        if extra is not None:
+            cond = cond & extra
+        if condition is not None:
+            cond = cond & condition
+        return cond
 
     if lookup_rows is None:
         lookup_rows = rows_within(right, broadcast_max_rows)
     if lookup_rows is not None and lookup_rows <= broadcast_max_rows:
-        joined = keyed.join(F.broadcast(right), F.col(base_key) == F.col(RKEY), "left")
+        joined = keyed.join(F.broadcast(right), on(), "left")
         return joined.select(*out_cols).unionByName(unkeyed)
 
+    hot_key = F.struct(*[F.col(k) for k in bkeys]) if len(bkeys) > 1 else F.col(bkeys[0])
+    right_key = F.struct(*[F.col(r).alias(k) for r, k in zip(rnames, bkeys)]) if len(bkeys) > 1 else F.col(rnames[0])
     hot = (
-        keyed.groupBy(F.col(base_key).alias(HOT))
+        keyed.groupBy(hot_key.alias(HOT))
         .agg(F.count(F.lit(1)).alias("__n"))
         .where(F.col("__n") > hot_key_rows)
         .select(HOT, F.ceil(F.col("__n") / F.lit(hot_key_rows)).cast("int").alias(SALTS))
     )
     salted_base = (
-        keyed.join(F.broadcast(hot), F.col(base_key) == F.col(HOT), "left")
+        keyed.join(F.broadcast(hot), hot_key == F.col(HOT), "left")
         .withColumn(
             SALT,
             F.when(F.col(SALTS).isNull(), F.lit(0)).otherwise(
@@ -85,9 +112,9 @@ def left_lookup(
         .drop(HOT, SALTS)
     )
     salted_lookup = (
-        right.join(F.broadcast(hot), F.col(RKEY) == F.col(HOT), "left")
+        right.join(F.broadcast(hot), right_key == F.col(HOT), "left")
         .withColumn(
-            SALT,
+            "__lookup_salt",
             F.explode(
                 F.when(F.col(SALTS).isNull(), F.array(F.lit(0))).otherwise(
                     F.sequence(F.lit(0), F.col(SALTS) - 1)
@@ -95,16 +122,22 @@ def left_lookup(
             ),
         )
         .drop(HOT, SALTS)
-        .withColumnRenamed(SALT, "__lookup_salt")
-    )
-    joined = salted_base.join(
-        salted_lookup,
-        (F.col(base_key) == F.col(RKEY)) & (F.col(SALT) == F.col("__lookup_salt")),
-        "left",
     )
+    joined = salted_base.join(salted_lookup, on(F.col(SALT) == F.col("__lookup_salt")), "left")
     return joined.select(*out_cols).unionByName(unkeyed)
 
 
+def flag_matches(
+    base: DataFrame, lookup: DataFrame, base_key: str | list[str], lookup_key: str | list[str],
+    flag: str, **kwargs,
+) -> DataFrame:
+    """Add a BOOLEAN ``flag``: does any ``lookup`` row carry the base row's key (NULL never matches)."""
+    lkeys = [lookup_key] if isinstance(lookup_key, str) else list(lookup_key)
+    keys = lookup.select(*lkeys).dropDuplicates().withColumn(flag, F.lit(True))
+    out = left_lookup(base, keys, base_key, lkeys, [flag], **kwargs)
+    return out.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+
+
 def enrich(
     df: DataFrame, lookup: DataFrame, on: tuple[str, str], cols: list[str], **kwargs
 ) -> DataFrame:

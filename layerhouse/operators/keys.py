@@ -56,20 +56,18 @@ def _literal_struct(row, schema) -> Column:
     )
 
 
-def numbered(
+def first_positions(
     df: DataFrame,
     order_by,
-    name: str = "key",
     rows_per_bucket: int = 1_000_000,
     max_buckets: int = 1024,
-    copies_per_chunk: int = 1_000_000,
     seed: int = 7,
 ) -> tuple[DataFrame, int]:
-    """Number rows 1..n in ``order_by`` order (then every other column, ascending, NULLs last).
+    """Fold copies and give each distinct row its first 1-based position in ``order_by`` order.
 
-    Returns the numbered DataFrame (``name`` BIGINT first) and its row count.
-    Runs two small jobs up front: a count and, when there is more than one
-    bucket, a bounded sample of sort keys.
+    Returns one row per distinct input row with ``__copies`` (its number of
+    copies) and ``__first`` (1 + the number of input rows strictly before it),
+    plus the total row count. ``__first`` of a value equals SQL ``rank()``.
     """
     cols = df.columns
     orders = complete_order(df, order_by)
@@ -105,10 +103,29 @@ def numbered(
     before = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(BUCKET, F.coalesce(F.sum("__size").over(before), F.lit(0)).alias(OFFSET))
 
-    placed = running.join(F.broadcast(offsets), BUCKET).withColumn(
-        "__first", (F.col(OFFSET) + F.col(RUNNING) - F.col(COPIES) + 1).cast("long")
+    placed = running.join(F.broadcast(offsets), BUCKET).select(
+        *cols,
+        F.col(COPIES),
+        (F.col(OFFSET) + F.col(RUNNING) - F.col(COPIES) + 1).cast("long").alias("__first"),
     )
+    return placed, total_rows
 
+
+def numbered(
+    df: DataFrame,
+    order_by,
+    name: str = "key",
+    copies_per_chunk: int = 1_000_000,
+    **options,
+) -> tuple[DataFrame, int]:
+    """Number rows 1..n in ``order_by`` order (then every other column, ascending, NULLs last).
+
+    Returns the numbered DataFrame (``name`` BIGINT first) and its row count.
+    Runs two small jobs up front: a count and, when there is more than one
+    bucket, a bounded sample of sort keys.
+    """
+    cols = df.columns
+    placed, total_rows = first_positions(df, order_by, **options)
     singles = placed.where(F.col(COPIES) == 1).select(F.col("__first").alias(name), *cols)
     chunk = F.lit(copies_per_chunk).cast("long")
     multi = (
@@ -131,3 +148,13 @@ def numbered(
 def surrogate_key(df: DataFrame, order_by, name: str = "key", **kwargs) -> DataFrame:
     """Add gap-free BIGINT keys from 1 in ``order_by`` order as the first column."""
     return numbered(df, order_by, name, **kwargs)[0]
+
+
+def rank_values(df: DataFrame, order_by, name: str = "rank", **options) -> tuple[DataFrame, int]:
+    """SQL ``rank()`` over the whole of ``df`` in ``order_by`` order, one row per distinct row.
+
+    ``df`` should hold only the ranking columns. Returns (distinct rows with
+    ``name``, total row count); join it back on the ranking columns.
+    """
+    placed, total = first_positions(df, order_by, **options)
+    return placed.select(*df.columns, F.col("__first").alias(name)), total

@@ -129,6 +129,7 @@ def build_star(
     gold: Gold,
     customer_attrs: tuple[str, ...] = (),
     product_attrs: tuple[str, ...] = (),
+    extra_sales_cols: tuple[str, ...] = (),
     **join_options,
 ) -> DataFrame:
     """Fact rows with both surrogate keys plus the requested dimension attributes.
@@ -147,6 +148,7 @@ def build_star(
         F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
+        *extra_sales_cols,
     )
     dp, dc = gold.dim_products, gold.dim_customers
     s = left_lookup(
@@ -157,7 +159,7 @@ def build_star(
         s, dc.df, "sls_cust_id", "customer_id", ["customer_key", *customer_attrs],
         lookup_rows=dc.rows, **join_options,
     )
-    return s.select(*FACT_COLUMNS, *product_attrs, *customer_attrs)
+    return s.select(*FACT_COLUMNS, *product_attrs, *customer_attrs, *extra_sales_cols)
 
 
 def fact_sales(gold: Gold, **join_options) -> DataFrame:
