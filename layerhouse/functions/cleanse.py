@@ -92,7 +92,7 @@ def int_to_date(c: Column | str, strict: bool = True) -> Column:
     """
     raw = _col(c)
     text = raw.cast("string")
-    parse = F.to_date(text, "yyyyMMdd") if strict else F.try_to_date(text, F.lit("yyyyMMdd"))
+    parse = F.to_date(text, "yyyyMMdd") if strict else F.try_to_date(text, "yyyyMMdd")
     return F.when((raw == 0) | (F.length(text) != 8), F.lit(None).cast("date")).otherwise(parse)
 
 

@@ -64,9 +64,10 @@ def silver_customers(bronze: DataFrame, load_ts: dt.datetime = DEFAULT_LOAD_TS)
     return cleanse_customer_columns(latest).withColumn(LOADED_AT, load_stamp(load_ts))
 
 
-def cleanse_customer_columns(df: DataFrame) -> DataFrame:
-    """The silver customer column rules without the deduplication."""
+def cleanse_customer_columns(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The silver customer column rules without the deduplication (``keep`` columns ride along)."""
     return df.select(
+        *keep,
         "cst_id",
         "cst_key",
         space_trim("cst_firstname").alias("cst_firstname"),
