@@ -14,8 +14,8 @@ to one task. Instead:
    on the full composite key, a single hot leading value is split too.
 3. Rows are numbered inside each bucket with a running sum of copy counts
    (one balanced shuffle on the bucket), and each bucket's offset is the
-   running total of the bucket sizes before it: a table of at most
-   ``max_buckets`` rows, broadcast to the numbering step.
+   running total of the bucket sizes before it: at most ``max_buckets``
+   numbers, applied as a literal array.
 4. Rows that stood for several copies are expanded again, in chunks of at
    most ``copies_per_chunk`` spread over tasks, so no task expands a hot group
    on its own.
@@ -36,7 +36,6 @@ from layerhouse.operators.ordering import complete_order, sort_struct, window_or
 COPIES = "__copies"
 BUCKET = "__bucket"
 RUNNING = "__running"
-OFFSET = "__offset"
 SAMPLE_PER_BUCKET = 40
 
 
@@ -61,6 +60,7 @@ def first_positions(
     order_by,
     rows_per_bucket: int = 1_000_000,
     max_buckets: int = 1024,
+    min_buckets: int | None = None,
     seed: int = 7,
 ) -> tuple[DataFrame, int]:
     """Fold copies and give each distinct row its first 1-based position in ``order_by`` order.
@@ -68,6 +68,11 @@ def first_positions(
     Returns one row per distinct input row with ``__copies`` (its number of
     copies) and ``__first`` (1 + the number of input rows strictly before it),
     plus the total row count. ``__first`` of a value equals SQL ``rank()``.
+
+    Three small jobs run first: a count, a bounded sample of sort keys for
+    the cut points, and the row count per bucket (at most ``max_buckets``
+    numbers, applied as literal offsets). The numbering itself is one
+    shuffle on the bucket.
     """
     cols = df.columns
     orders = complete_order(df, order_by)
@@ -76,7 +81,8 @@ def first_positions(
 
     stats = folded.agg(F.count(F.lit(1)).alias("n"), F.sum(COPIES).alias("rows")).first()
     distinct_rows, total_rows = int(stats["n"]), int(stats["rows"] or 0)
-    buckets = min(max_buckets, max(1, math.ceil(distinct_rows / rows_per_bucket)))
+    floor = min_buckets if min_buckets is not None else df.sparkSession.sparkContext.defaultParallelism
+    buckets = max(1, min(max_buckets, distinct_rows, max(floor, math.ceil(distinct_rows / rows_per_bucket))))
 
     cuts: list[Column] = []
     if buckets > 1:
@@ -86,27 +92,29 @@ def first_positions(
         schema = keyed.schema["k"].dataType
         picked = []
         for i in range(1, buckets):
+            if not sample:
+                break
             row = sample[min(len(sample) - 1, i * len(sample) // buckets)]["k"]
             if not picked or row != picked[-1]:
                 picked.append(row)
         cuts = [_literal_struct(r, schema) for r in picked]
-    bucket = _bucket_expr(key, cuts, 0, len(cuts)) if cuts else F.lit(0)
+    with_bucket = folded.withColumn(BUCKET, _bucket_expr(key, cuts, 0, len(cuts)) if cuts else F.lit(0))
+
+    # Rows per bucket: at most max_buckets numbers, turned into literal offsets.
+    sizes = dict(with_bucket.groupBy(BUCKET).agg(F.sum(COPIES)).collect())
+    offsets, running_total = [], 0
+    for b in range(len(cuts) + 1):
+        offsets.append(running_total)
+        running_total += int(sizes.get(b, 0))
+    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col(BUCKET) + 1)
 
-    with_bucket = folded.withColumn(BUCKET, bucket)
     within = Window.partitionBy(BUCKET).orderBy(*window_order(orders)).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    running = with_bucket.withColumn(RUNNING, F.sum(COPIES).over(within))
-
-    # One row per bucket, so this ordered window is bounded by max_buckets rows.
-    sizes = with_bucket.groupBy(BUCKET).agg(F.sum(COPIES).alias("__size"))
-    before = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(BUCKET, F.coalesce(F.sum("__size").over(before), F.lit(0)).alias(OFFSET))
-
-    placed = running.join(F.broadcast(offsets), BUCKET).select(
+    placed = with_bucket.withColumn(RUNNING, F.sum(COPIES).over(within)).select(
         *cols,
         F.col(COPIES),
-        (F.col(OFFSET) + F.col(RUNNING) - F.col(COPIES) + 1).cast("long").alias("__first"),
+        (offset + F.col(RUNNING) - F.col(COPIES) + 1).cast("long").alias("__first"),
     )
     return placed, total_rows
 
