@@ -290,3 +290,38 @@ def export_fact_partitioned(spark: SparkSession, folder: str, path: str | None =
     return back.groupBy(
         F.col("order_year").cast("int").alias("order_year"), F.col("order_month").cast("int").alias("order_month")
     ).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def full_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Load silver twice into one warehouse and return silver sales: a rerun replaces, never appends."""
+    wh = _warehouse(spark, root, "refresh-twice")
+    for _ in range(2):
+        write_silver(wh, read_bronze(spark, folder).by_name(), DEFAULT_AS_OF, DEFAULT_LOAD_TS)
+    return wh.read(SILVER, "crm_prd_sales_details")
+
+
+STAMP_SCHEMA = "table_name STRING, rows BIGINT, stamps BIGINT, dwh_loaded_at TIMESTAMP_NTZ"
+
+
+def load_stamp(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Per published silver table: rows, distinct load stamps (one per load) and the stamp."""
+    wh = _warehouse(spark, root, "stamp")
+    write_silver(wh, read_bronze(spark, folder).by_name(), DEFAULT_AS_OF, DEFAULT_LOAD_TS)
+    parts = [
+        wh.read(SILVER, t).agg(
+            F.count(F.lit(1)).alias("rows"), F.countDistinct("dwh_loaded_at").alias("stamps"),
+            F.max("dwh_loaded_at").alias("dwh_loaded_at"),
+        ).select(F.lit(t).alias("table_name"), "rows", "stamps", "dwh_loaded_at")
+        for t in BRONZE_TABLES
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def load_audit(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Refresh the warehouse and return its audit rows: one per table and one per layer load."""
+    wh = _warehouse(spark, root, "audit")
+    refresh_warehouse(spark, folder, wh.root)
+    return wh.audit_log().select("layer", "table_name", "scope", "status", "rows", "seconds", "error")

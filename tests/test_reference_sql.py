@@ -10,7 +10,7 @@ import pytest
 
 from conftest import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
 from layerhouse.plans import builds, gold_sql, silver_sql
-from layerhouse.plans import history, quality, quality_sql, reports
+from layerhouse.plans import history, quality, quality_sql, reports, rules, rules_sql
 
 CASES = [
     ("silver_customers", builds.silver_customers, silver_sql.SILVER_CUSTOMERS_SQL),
@@ -58,6 +58,24 @@ CASES = [
     ("customer_history_ranges", history.customer_history_ranges, quality_sql.CUSTOMER_HISTORY_RANGES_SQL),
     ("product_cost_history", history.product_cost_history, quality_sql.PRODUCT_COST_HISTORY_SQL),
     ("sales_at_product_version", history.sales_at_product_version, quality_sql.SALES_AT_PRODUCT_VERSION_SQL),
+    ("keep_latest", rules.keep_latest, rules_sql.KEEP_LATEST_SQL),
+    ("trim_columns", rules.trim_columns, rules_sql.TRIM_COLUMNS_SQL),
+    ("decode_codes", rules.decode_codes, rules_sql.DECODE_CODES_SQL),
+    ("standardize_values", rules.standardize_values, rules_sql.STANDARDIZE_VALUES_SQL),
+    ("split_key", rules.split_key, rules_sql.SPLIT_KEY_SQL),
+    ("fill_default", rules.fill_default, rules_sql.FILL_DEFAULT_SQL),
+    ("validity_ranges", rules.validity_ranges, rules_sql.VALIDITY_RANGES_SQL),
+    ("int_to_date", rules.int_to_date, rules_sql.INT_TO_DATE_SQL),
+    ("repair_amount", rules.repair_amount, rules_sql.REPAIR_AMOUNT_SQL),
+    ("derive_price", rules.derive_price, rules_sql.DERIVE_PRICE_SQL),
+    ("strip_prefix", rules.strip_prefix, rules_sql.STRIP_PREFIX_SQL),
+    ("null_if_not_past", rules.null_if_not_past, rules_sql.NULL_IF_NOT_PAST_SQL),
+    ("remove_separator", rules.remove_separator, rules_sql.REMOVE_SEPARATOR_SQL),
+    ("first_known", rules.first_known, rules_sql.FIRST_KNOWN_SQL),
+    ("current_versions", rules.current_versions, rules_sql.CURRENT_VERSIONS_SQL),
+    ("surrogate_key", rules.surrogate_key, rules_sql.SURROGATE_KEY_SQL),
+    ("enrich", rules.enrich, rules_sql.ENRICH_SQL),
+    ("lookup_key", rules.lookup_key, rules_sql.LOOKUP_KEY_SQL),
 ]
 
 FOLDERS = ["sf0.001", "odd", "sf0.01"]
