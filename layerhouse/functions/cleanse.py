@@ -87,13 +87,19 @@ def int_to_date(c: Column | str, strict: bool = True) -> Column:
     """Turn a ``yyyymmdd`` integer into a DATE.
 
     NULL when the value is NULL, 0, or its decimal text (sign included) is not
-    eight characters long. An eight-character value that is no calendar date
-    fails the job when ``strict`` (ANSI parsing) and gives NULL otherwise.
+    eight characters long, i.e. outside 10000000..99999999 and
+    -9999999..-1000000. Otherwise the digits are split arithmetically; a value
+    that is no calendar date fails the job when ``strict`` (ANSI
+    ``make_date``) and gives NULL otherwise.
     """
     raw = _col(c)
-    text = raw.cast("string")
-    parse = F.to_date(text, "yyyyMMdd") if strict else F.try_to_date(text, "yyyyMMdd")
-    return F.when((raw == 0) | (F.length(text) != 8), F.lit(None).cast("date")).otherwise(parse)
+    eight = raw.between(10_000_000, 99_999_999) | raw.between(-9_999_999, -1_000_000)
+    y, m, d = F.floor(raw / 10_000), F.floor(raw / 100) % 100, raw % 100
+    if strict:
+        parsed = F.make_date(y.cast("int"), m.cast("int"), d.cast("int"))
+    else:
+        parsed = F.try_to_date(raw.cast("string"), "yyyyMMdd")
+    return F.when(eight, parsed).otherwise(F.lit(None).cast("date"))
 
 
 def repair_amount(amount: Column | str, quantity: Column | str, price: Column | str) -> Column:

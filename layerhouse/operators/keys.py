@@ -29,7 +29,9 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import Column, DataFrame, Window
+from pyspark import StorageLevel
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from layerhouse.operators.ordering import complete_order, sort_struct, window_order
 
@@ -49,10 +51,25 @@ def _bucket_expr(key: Column, cuts: list[Column], lo: int, hi: int) -> Column:
     )
 
 
-def _literal_struct(row, schema) -> Column:
-    return F.struct(
-        *[F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in schema.fields]
-    )
+def _sql_literal(value, dtype: T.DataType) -> str:
+    """``value`` as a SQL literal of type ``dtype``."""
+    if value is None:
+        return f"CAST(NULL AS {dtype.simpleString()})"
+    if isinstance(dtype, T.BooleanType):
+        return "true" if value else "false"
+    if isinstance(dtype, T.StringType):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    if isinstance(dtype, T.DateType):
+        return f"DATE '{value.isoformat()}'"
+    if isinstance(dtype, T.TimestampNTZType):
+        return f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'"
+    return f"CAST({value} AS {dtype.simpleString()})"
+
+
+def _literal_struct(row, schema: T.StructType) -> Column:
+    """A sampled sort key as one struct literal (one expression, however many fields)."""
+    fields = ", ".join(f"'{f.name}', {_sql_literal(row[f.name], f.dataType)}" for f in schema.fields)
+    return F.expr(f"named_struct({fields})")
 
 
 def first_positions(
@@ -76,7 +93,9 @@ def first_positions(
     """
     cols = df.columns
     orders = complete_order(df, order_by)
-    folded = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(COPIES))
+    # Read by three small jobs and the numbering itself; kept (spilling to disk) so the
+    # upstream plan runs once. Lost blocks are recomputed from lineage.
+    folded = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(COPIES)).persist(StorageLevel.MEMORY_AND_DISK)
     key = sort_struct(folded, orders)
 
     stats = folded.agg(F.count(F.lit(1)).alias("n"), F.sum(COPIES).alias("rows")).first()
