@@ -72,6 +72,32 @@ def _literal_struct(row, schema: T.StructType) -> Column:
     return F.expr(f"named_struct({fields})")
 
 
+def range_bucket(df: DataFrame, key: Column, buckets: int, rows: int, seed: int = 7) -> Column:
+    """The range bucket (0-based) of ``key`` among ``buckets`` ranges of about equal row counts.
+
+    Cut points come from a bounded sample of ``key`` values of ``df``
+    (about ``SAMPLE_PER_BUCKET * buckets`` of its ``rows`` rows; only the
+    sample reaches the driver) and are fixed as literals, so the bucket is a
+    pure function of the key. Equal cut points are merged, so every bucket
+    after the first holds at least the sampled row its range starts with.
+    """
+    if buckets <= 1 or rows <= 0:
+        return F.lit(0)
+    fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / rows)
+    keyed = df.select(key.alias("k"))
+    sample = keyed.sample(False, fraction, seed).orderBy("k").collect()
+    schema = keyed.schema["k"].dataType
+    picked = []
+    for i in range(1, buckets):
+        if not sample:
+            break
+        row = sample[min(len(sample) - 1, i * len(sample) // buckets)]["k"]
+        if not picked or row != picked[-1]:
+            picked.append(row)
+    cuts = [_literal_struct(r, schema) for r in picked]
+    return _bucket_expr(key, cuts, 0, len(cuts)) if cuts else F.lit(0)
+
+
 def first_positions(
     df: DataFrame,
     order_by,
@@ -103,26 +129,12 @@ def first_positions(
     floor = min_buckets if min_buckets is not None else df.sparkSession.sparkContext.defaultParallelism
     buckets = max(1, min(max_buckets, distinct_rows, max(floor, math.ceil(distinct_rows / rows_per_bucket))))
 
-    cuts: list[Column] = []
-    if buckets > 1:
-        fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / distinct_rows)
-        keyed = folded.select(key.alias("k"))
-        sample = keyed.sample(False, fraction, seed).orderBy("k").collect()
-        schema = keyed.schema["k"].dataType
-        picked = []
-        for i in range(1, buckets):
-            if not sample:
-                break
-            row = sample[min(len(sample) - 1, i * len(sample) // buckets)]["k"]
-            if not picked or row != picked[-1]:
-                picked.append(row)
-        cuts = [_literal_struct(r, schema) for r in picked]
-    with_bucket = folded.withColumn(BUCKET, _bucket_expr(key, cuts, 0, len(cuts)) if cuts else F.lit(0))
+    with_bucket = folded.withColumn(BUCKET, range_bucket(folded, key, buckets, distinct_rows, seed))
 
     # Rows per bucket: at most max_buckets numbers, turned into literal offsets.
     sizes = dict(with_bucket.groupBy(BUCKET).agg(F.sum(COPIES)).collect())
     offsets, running_total = [], 0
-    for b in range(len(cuts) + 1):
+    for b in range(max(sizes, default=0) + 1):
         offsets.append(running_total)
         running_total += int(sizes.get(b, 0))
     offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col(BUCKET) + 1)

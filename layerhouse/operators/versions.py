@@ -2,30 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layerhouse.operators.ordering import Order, as_orders, window_order
+from layerhouse.operators.neighbors import NEXT, with_neighbors
+from layerhouse.operators.ordering import Order, as_orders
 
 
-def next_start_minus_one(
-    keys: list[str], start: str, tie_break: list[str | Order]
-) -> Column:
-    """The day before the next version's start, per key; NULL for the last version.
+def validity_ranges(
+    df: DataFrame, keys: list[str], start: str, end: str, tie_break: list[str | Order], **options
+) -> DataFrame:
+    """Replace ``end`` with the day before the next version's start per key (last stays open).
 
     Versions are ordered by ``start`` ascending with NULLs last, then by
-    ``tie_break``. A NULL next start gives NULL, and versions sharing a start
-    get a range that ends before it starts, exactly as the rule reads.
+    ``tie_break`` and the remaining columns. A NULL next start gives NULL,
+    and versions sharing a start get a range that ends before it starts,
+    exactly as the rule reads. The next start comes from
+    :func:`~layerhouse.operators.neighbors.with_neighbors`, so a key with a
+    very large number of versions or copies is split across tasks.
     """
-    w = Window.partitionBy(*keys).orderBy(*window_order([Order(start)] + as_orders(tie_break)))
-    return F.date_sub(F.lead(F.col(start)).over(w), 1)
-
-
-def validity_ranges(
-    df: DataFrame, keys: list[str], start: str, end: str, tie_break: list[str | Order]
-) -> DataFrame:
-    """Replace ``end`` with the day before the next version's start (last stays open)."""
-    return df.withColumn(end, next_start_minus_one(keys, start, tie_break))
+    nxt = "__next_start"
+    ranged = with_neighbors(df, keys, [Order(start)] + as_orders(tie_break), {nxt: (start, NEXT)}, **options)
+    return ranged.withColumn(end, F.date_sub(F.col(nxt), 1)).drop(nxt)
 
 
 def current_versions(df: DataFrame, end: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from layerhouse.operators.joins import left_lookup
+from layerhouse.operators.neighbors import PREVIOUS, with_neighbors
 from layerhouse.operators.ordering import Order, window_order
 from layerhouse.plans.silver import build_silver, cleanse_customer_columns
 from layerhouse.sources.tables import CRM_CUST_INFO, read_bronze, read_typed
@@ -42,12 +43,12 @@ def customer_history_ranges(spark: SparkSession, folder: str) -> DataFrame:
 def cost_history(products: DataFrame) -> DataFrame:
     """Each product version's cost next to the previous version's cost (per product number)."""
     p = products.where(F.col("prd_key").isNotNull())
-    order = window_order([Order("prd_start_dt"), Order("prd_id"), Order("cat_id"), Order("prd_nm"),
-                          Order("prd_cost"), Order("prd_line"), Order("prd_end_dt")])
-    prev = F.lag("prd_cost").over(Window.partitionBy("prd_key").orderBy(*order))
-    return p.select(
-        "prd_key", "prd_id", "prd_start_dt", "prd_cost", prev.alias("previous_cost"),
-        (F.col("prd_cost") - prev).alias("cost_change"),
+    order = [Order("prd_start_dt"), Order("prd_id"), Order("cat_id"), Order("prd_nm"),
+             Order("prd_cost"), Order("prd_line"), Order("prd_end_dt")]
+    prev = with_neighbors(p, ["prd_key"], order, {"previous_cost": ("prd_cost", PREVIOUS)})
+    return prev.select(
+        "prd_key", "prd_id", "prd_start_dt", "prd_cost", "previous_cost",
+        (F.col("prd_cost") - F.col("previous_cost")).alias("cost_change"),
     )
 
 

@@ -30,7 +30,7 @@ from layerhouse.functions import (
 )
 from layerhouse.operators.latest import keep_latest
 from layerhouse.operators.ordering import desc_nulls_first
-from layerhouse.operators.versions import next_start_minus_one
+from layerhouse.operators.versions import validity_ranges
 from layerhouse.sources.tables import BRONZE_TABLES, Bronze
 
 # Reporting date and load stamp of the bundled extracts.
@@ -85,10 +85,10 @@ def silver_products(bronze: DataFrame, load_ts: dt.datetime = DEFAULT_LOAD_TS) -
     changes category prefix therefore keeps two open versions), ordered by
     start date (NULLs last), then id, then the other columns.
     """
-    end = next_start_minus_one(
-        ["prd_key"], "prd_start_dt", ["prd_id", "prd_nm", "prd_cost", "prd_line", "prd_end_dt"]
+    ranged = validity_ranges(
+        bronze, ["prd_key"], "prd_start_dt", "prd_end_dt", ["prd_id", "prd_nm", "prd_cost", "prd_line", "prd_end_dt"]
     )
-    return bronze.select(
+    return ranged.select(
         "prd_id",
         category_id("prd_key").alias("cat_id"),
         key_tail("prd_key").alias("prd_key"),
@@ -96,7 +96,7 @@ def silver_products(bronze: DataFrame, load_ts: dt.datetime = DEFAULT_LOAD_TS) -
         fill_default("prd_cost", 0).alias("prd_cost"),
         decode("prd_line", PRODUCT_LINE).alias("prd_line"),
         "prd_start_dt",
-        end.alias("prd_end_dt"),
+        "prd_end_dt",
         load_stamp(load_ts).alias(LOADED_AT),
     )
 

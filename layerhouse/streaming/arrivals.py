@@ -14,12 +14,13 @@ the previous snapshot.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from layerhouse.functions import int_to_date, repair_amount
 from layerhouse.operators.latest import keep_latest
+from layerhouse.operators.neighbors import PREVIOUS, with_neighbors
 from layerhouse.operators.ordering import Order
 from layerhouse.plans.silver import cleanse_sales_columns
 from layerhouse.warehouse import Warehouse, run_folder
@@ -205,9 +206,11 @@ def stream_dedupe_arrivals(
     A message repeats when some message with a smaller arrival id has the
     same op and nine values (NULLs equal) and was received at most the
     horizon earlier; dropped messages still count as earlier messages. Within
-    a micro-batch the previous message of each value group comes from a
-    window; across batches from a state table of the last receipt time per
-    group, pruned to groups seen within the horizon of the newest message.
+    a micro-batch the previous message of each value group comes from
+    :func:`~layerhouse.operators.neighbors.with_neighbors` (a group of many
+    identical messages is split across tasks); across batches from a state
+    table of the last receipt time per group, pruned to groups seen within
+    the horizon of the newest message.
     """
     wh = Warehouse(spark, root or run_folder(spark, "stream-dedupe"))
     snaps = Snapshots(wh, "last_seen")
@@ -215,21 +218,22 @@ def stream_dedupe_arrivals(
     horizon = F.expr(f"INTERVAL {horizon_hours} HOURS")
 
     def dedupe(batch: DataFrame, epoch: int) -> None:
-        w = Window.partitionBy(*group).orderBy("arrival_id")
-        ordered = batch.withColumn("__prev", F.lag("received_at").over(w)).withColumn(
-            "__first", F.row_number().over(w) == 1
-        )
+        # Receipt time of the group's message with the next smaller arrival id in this batch;
+        # a very large group of identical messages is split across tasks.
+        ordered = with_neighbors(batch, group, [Order("arrival_id")], {
+            "__prev": ("received_at", PREVIOUS), "__prev_id": ("arrival_id", PREVIOUS)})
         state = snaps.current()
         if state is not None:
+            # Only each group's first message of the batch looks back into the state.
             seen = state.select(*[F.col(c).alias(f"__s_{c}") for c in group], F.col("last_seen"))
             cond = None
             for c in group:
                 e = F.col(c).eqNullSafe(F.col(f"__s_{c}"))
                 cond = e if cond is None else cond & e
-            ordered = ordered.join(seen, cond, "left").drop(*[f"__s_{c}" for c in group])
-            prev = F.when(F.col("__first"), F.col("last_seen")).otherwise(F.col("__prev"))
-        else:
-            prev = F.col("__prev")
+            first = ordered.where(F.col("__prev_id").isNull()).join(seen, cond, "left").select(
+                *[c for c in ordered.columns if c != "__prev"], F.col("last_seen").alias("__prev"))
+            ordered = ordered.where(F.col("__prev_id").isNotNull()).unionByName(first)
+        prev = F.col("__prev")
         repeat = prev.isNotNull() & (prev >= F.col("received_at") - horizon)
         ordered.where(~repeat).select(*[f.name for f in ARRIVALS_SCHEMA.fields]).write.mode("overwrite").parquet(
             f"{wh.root}/kept/batch={epoch}"
