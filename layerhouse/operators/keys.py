@@ -29,11 +29,11 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import Column, DataFrame, Window
-from pyspark import StorageLevel
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from layerhouse.operators.ordering import complete_order, sort_struct, window_order
+from layerhouse.operators.staging import computed_once
 
 COPIES = "__copies"
 BUCKET = "__bucket"
@@ -119,9 +119,8 @@ def first_positions(
     """
     cols = df.columns
     orders = complete_order(df, order_by)
-    # Read by three small jobs and the numbering itself; kept (spilling to disk) so the
-    # upstream plan runs once. Lost blocks are recomputed from lineage.
-    folded = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(COPIES)).persist(StorageLevel.MEMORY_AND_DISK)
+    # Read by three small jobs and the numbering itself, so computed once.
+    folded = computed_once(df.groupBy(*cols).agg(F.count(F.lit(1)).alias(COPIES)))
     key = sort_struct(folded, orders)
 
     stats = folded.agg(F.count(F.lit(1)).alias("n"), F.sum(COPIES).alias("rows")).first()
