@@ -3,13 +3,14 @@
 The source is a landing folder of Parquet files with the change-log schema
 (new files are picked up as they arrive). Every job is checkpointed, and
 every ``foreachBatch`` write is keyed by the micro-batch id: a batch replayed
-after a restart overwrites its own output instead of adding to it, so a stop
-at any point loses or duplicates nothing.
-
-Keyed results (current lines, running totals, hourly windows) are kept as
-versioned Parquet snapshots published through
-:class:`~layerhouse.warehouse.Warehouse`; each batch merges its changes into
-the previous snapshot.
+after a restart finds its output already published (or overwrites its own
+folder) instead of adding to it, so a stop at any point loses or duplicates
+nothing.
+
+Keyed results (current lines, running totals, hourly windows) keep their
+state in the streaming state store; the sink appends only the keys each
+batch changed and readers merge them (:class:`KeyedChanges`). On a cluster,
+a RocksDB state store provider keeps large keyed state off the JVM heap.
 """
 
 from __future__ import annotations
@@ -79,46 +80,84 @@ class Snapshots:
             self.wh.load(STATE, {self.name: df}, load_id=load_id)
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
 
+BATCH = "__batch"
+
+
+class KeyedChanges:
+    """A keyed result table kept as the rows each micro-batch changed, merged on read.
+
+    Keyed state lives in the streaming query's state store; the sink only
+    receives the keys a batch updated. Each batch publishes those rows,
+    tagged with its batch id, as a load of its own (a replayed batch finds
+    its load published and skips it), so a batch costs its own changes, not
+    a rewrite of the table. Readers take the newest row per key, an
+    aggregate that combines on the map side. Every ``compact_every`` batches
+    the merged table is published as a base, and reads start from the
+    newest base, so the number of change sets read stays bounded.
+    """
 
-def replace_by_key(current: DataFrame | None, updates: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``updates`` replace rows of ``current`` with the same key (NULL keys match NULL)."""
-    if current is None:
-        return updates
-    kept = current.join(updates, _null_safe_on(current, updates, keys), "left_anti")
-    return kept.unionByName(updates.select(*current.columns))
+    def __init__(self, wh: Warehouse, name: str, keys: list[str], compact_every: int = 50):
+        self.wh, self.name, self.keys, self.compact_every = wh, name, keys, compact_every
+
+    def _published(self) -> list[str]:
+        names = self.wh.fs.list_names(f"{self.wh.root}/{STATE}/_commits")
+        ours = (f"-{self.name}.json", f"-{self.name}-base.json")
+        return sorted(n[:-5] for n in names if n.endswith(ours))
+
+    def _since_base(self) -> list[str]:
+        loads = self._published()
+        bases = [i for i, n in enumerate(loads) if n.endswith("-base")]
+        return loads[bases[-1]:] if bases else loads
+
+    def upsert(self, changed: DataFrame, epoch: int) -> None:
+        """Publish the rows micro-batch ``epoch`` changed (the ``foreachBatch`` signature)."""
+        load_id = f"{epoch:012d}-{self.name}"
+        if load_id in self._published():
+            return
+        self.wh.load(STATE, {self.name: changed.withColumn(BATCH, F.lit(epoch).cast("long"))}, load_id=load_id)
+        if (epoch + 1) % self.compact_every == 0:
+            self.wh.load(STATE, {self.name: self._merged()}, load_id=f"{load_id}-base")
+
+    def _merged(self) -> DataFrame | None:
+        loads = self._since_base()
+        if not loads:
+            return None
+        df = self.wh.spark.read.parquet(*[self.wh.table_path(STATE, i, self.name) for i in loads])
+        cols = [c for c in df.columns if c not in self.keys]
+        newest = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(BATCH)).alias("__row")
+        return df.groupBy(*self.keys).agg(newest).select(*self.keys, *[F.col(f"__row.{c}").alias(c) for c in cols])
+
+    def read(self) -> DataFrame | None:
+        """The current table: newest row per key (NULL keys form their own key), or None before any batch."""
+        merged = self._merged()
+        return None if merged is None else merged.drop(BATCH)
 
 
 def stream_sales_arrivals(spark: SparkSession, source_dir: str, root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Keep a keyed table of current order lines: last message per line key wins, 'D' removes it.
 
-    Deletions stay in the snapshot as tombstones so a late, older message can
-    never bring a cancelled line back; readers see only 'I' and 'U' rows.
+    The newest message per line key is a streaming aggregate (``max`` of a
+    struct led by the arrival id) kept in the state store, combined on the
+    map side before its shuffle. Deletions stay in it as tombstones, so a
+    late, older message can never bring a cancelled line back; readers see
+    only 'I' and 'U' rows.
     """
     wh = Warehouse(spark, root or run_folder(spark, "stream-lines"))
-    snaps = Snapshots(wh, "sales_lines")
-
-    def upsert(batch: DataFrame, epoch: int) -> None:
-        last = keep_latest(batch, LINE_KEY, [Order("arrival_id", descending=True)]).select(
-            "arrival_id", "received_at", "op", *cleanse_sales_columns()
-        )
-        current = snaps.current()
-        merged = last if current is None else keep_latest(
-            current.unionByName(last), LINE_KEY, [Order("arrival_id", descending=True)]
-        )
-        snaps.publish(epoch, merged)
-
-    _run(read_arrivals(spark, source_dir, files_per_batch).writeStream.foreachBatch(upsert), f"{wh.root}/_checkpoint")
-    final = snaps.current()
-    return final.where(F.col("op") != "D").select(
-        "sls_ord_num", "sls_prd_key", "arrival_id", "received_at", *VALUE_COLUMNS[2:]
+    table = KeyedChanges(wh, "sales_lines", LINE_KEY)
+    values = VALUE_COLUMNS[2:]
+    newest = (
+        read_arrivals(spark, source_dir, files_per_batch)
+        .select("arrival_id", "received_at", "op", *cleanse_sales_columns())
+        .groupBy(*LINE_KEY)
+        .agg(F.max(F.struct("arrival_id", "received_at", "op", *values)).alias("m"))
+        .select(*LINE_KEY, *[F.col(f"m.{c}").alias(c) for c in ["arrival_id", "received_at", "op", *values]])
     )
+    _run(newest.writeStream.outputMode("update").foreachBatch(table.upsert), f"{wh.root}/_checkpoint")
+    final = table.read()
+    if final is None:
+        return spark.createDataFrame([], newest.select(*LINE_KEY, "arrival_id", "received_at", *values).schema)
+    return final.where(F.col("op") != "D").select(*LINE_KEY, "arrival_id", "received_at", *values)
 
 
 def stream_customer_totals(spark: SparkSession, source_dir: str, root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
@@ -129,7 +168,7 @@ def stream_customer_totals(spark: SparkSession, source_dir: str, root: str | Non
     messages does not pile up in one task.
     """
     wh = Warehouse(spark, root or run_folder(spark, "stream-totals"))
-    snaps = Snapshots(wh, "customer_totals")
+    table = KeyedChanges(wh, "customer_totals", ["sls_cust_id"])
     is_insert = F.col("op") == "I"
     totals = read_arrivals(spark, source_dir, files_per_batch).groupBy("sls_cust_id").agg(
         F.count(F.lit(1)).alias("messages"),
@@ -137,11 +176,8 @@ def stream_customer_totals(spark: SparkSession, source_dir: str, root: str | Non
         F.sum(F.when(is_insert, cleansed_amount()).cast("long")).alias("insert_amount"),
     )
 
-    def upsert(changed: DataFrame, epoch: int) -> None:
-        snaps.publish(epoch, replace_by_key(snaps.current(), changed, ["sls_cust_id"]))
-
-    _run(totals.writeStream.outputMode("update").foreachBatch(upsert), f"{wh.root}/_checkpoint")
-    return snaps.current()
+    _run(totals.writeStream.outputMode("update").foreachBatch(table.upsert), f"{wh.root}/_checkpoint")
+    return table.read()
 
 
 def stream_hourly_revenue(
@@ -155,7 +191,7 @@ def stream_hourly_revenue(
     table is final for every closed window and current for open ones.
     """
     wh = Warehouse(spark, root or run_folder(spark, "stream-hourly"))
-    snaps = Snapshots(wh, "hourly_revenue")
+    table = KeyedChanges(wh, "hourly_revenue", ["window_start", "op"])
     # Watermarks need a zoned timestamp: event time is received_at read in the session
     # time zone, and window starts are turned back into the same wall-clock time.
     windows = (
@@ -167,11 +203,8 @@ def stream_hourly_revenue(
         .select(F.col("window.start").cast("timestamp_ntz").alias("window_start"), "op", "messages", "amount")
     )
 
-    def upsert(changed: DataFrame, epoch: int) -> None:
-        snaps.publish(epoch, replace_by_key(snaps.current(), changed, ["window_start", "op"]))
-
-    _run(windows.writeStream.outputMode("update").foreachBatch(upsert), f"{wh.root}/_checkpoint")
-    return snaps.current().select(
+    _run(windows.writeStream.outputMode("update").foreachBatch(table.upsert), f"{wh.root}/_checkpoint")
+    return table.read().select(
         F.col("window_start").cast("timestamp_ntz").alias("window_start"), "op", "messages", "amount"
     )
 
