@@ -1,9 +1,13 @@
-"""Compute a DataFrame once when several jobs read it."""
+"""Compute a DataFrame once when several jobs or rounds read it."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from layerhouse.warehouse import FileSystem
 
 
 def computed_once(df: DataFrame) -> DataFrame:
@@ -22,3 +26,44 @@ def computed_once(df: DataFrame) -> DataFrame:
         return df.checkpoint(eager=True)
     finally:
         df.unpersist()
+
+
+class RoundTables:
+    """Intermediate results of an iterative job, written as Parquet tables and read back.
+
+    Each result is written once under the session's checkpoint folder
+    (``spark.checkpoint.dir``; the warehouse directory when none is set), so
+    later rounds read files: lineage and plan statistics stay the size of one
+    round however many rounds run, and a lost executor costs no replay of
+    earlier rounds. Only folders written here are ever removed
+    (:meth:`remove`).
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.sql.warehouse.dir")
+        self.spark = spark
+        self.root = f"{base.rstrip('/')}/layerhouse-{purpose}-{uuid.uuid4().hex[:12]}"
+        self.fs = FileSystem(spark, self.root)
+        self._written: list[str] = []
+        self._count = 0
+
+    @property
+    def written(self) -> list[str]:
+        """Folders written so far (and not removed), oldest first."""
+        return list(self._written)
+
+    def write(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the next table and return it read back from its files."""
+        path = f"{self.root}/{self._count:06d}"
+        self._count += 1
+        df.write.parquet(path)
+        self._written.append(path)
+        return self.spark.read.parquet(path)
+
+    def remove(self, path: str) -> None:
+        """Remove a table written here that no later read needs."""
+        if path not in self._written:
+            raise ValueError(f"{path} was not written by this job")
+        self._written.remove(path)
+        if self.fs.exists(path):
+            self.fs.delete(path)

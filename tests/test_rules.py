@@ -168,3 +168,16 @@ def test_components_match_union_find(spark):
     df = spark.createDataFrame(edges, "node INT, link STRING")
     got = dict(min_label_components(df, "node", "link").collect())
     assert got == _union_find(edges)
+
+
+def test_long_chain_converges_in_few_rounds(spark):
+    # A chain of 300 ids in scrambled order, each linked to the next by its own key,
+    # plus a second chain; label propagation alone would need one round per link.
+    order = [(i * 137) % 300 for i in range(300)]
+    edges = []
+    for a, b in zip(order, order[1:]):
+        edges += [(a, f"k{a}-{b}"), (b, f"k{a}-{b}")]
+    edges += [(1000 + i, f"m{i // 2}") for i in range(40)] + [(1000 + i, f"m{(i + 1) // 2}") for i in range(40)]
+    df = spark.createDataFrame(edges, "node INT, link STRING")
+    got = dict(min_label_components(df, "node", "link", max_rounds=30).collect())
+    assert got == _union_find(edges)
