@@ -112,19 +112,22 @@ def first_positions(
     copies) and ``__first`` (1 + the number of input rows strictly before it),
     plus the total row count. ``__first`` of a value equals SQL ``rank()``.
 
-    Three small jobs run first: a count, a bounded sample of sort keys for
-    the cut points, and the row count per bucket (at most ``max_buckets``
+    Three small jobs run first: the write of the folded rows (which also
+    counts them), a bounded sample of sort keys for the cut points, and the
+    row count per bucket (at most ``max_buckets``
     numbers, applied as literal offsets). The numbering itself is one
     shuffle on the bucket.
     """
     cols = df.columns
     orders = complete_order(df, order_by)
-    # Read by three small jobs and the numbering itself, so computed once.
-    folded = computed_once(df.groupBy(*cols).agg(F.count(F.lit(1)).alias(COPIES)))
+    # Read by two small jobs and the numbering itself, so written once; the write counts it.
+    folded, stats = computed_once(
+        df.groupBy(*cols).agg(F.count(F.lit(1)).alias(COPIES)),
+        [F.count(F.lit(1)).alias("n"), F.sum(COPIES).alias("rows")],
+        purpose="numbering",
+    )
     key = sort_struct(folded, orders)
-
-    stats = folded.agg(F.count(F.lit(1)).alias("n"), F.sum(COPIES).alias("rows")).first()
-    distinct_rows, total_rows = int(stats["n"]), int(stats["rows"] or 0)
+    distinct_rows, total_rows = int(stats["n"] or 0), int(stats["rows"] or 0)
     floor = min_buckets if min_buckets is not None else df.sparkSession.sparkContext.defaultParallelism
     buckets = max(1, min(max_buckets, distinct_rows, max(floor, math.ceil(distinct_rows / rows_per_bucket))))
 

@@ -34,7 +34,7 @@ from layerhouse.operators.ordering import Order, complete_order, sort_struct, wi
 
 PREVIOUS = "previous"
 NEXT = "next"
-_B, _RN, _LAST = "__nb_bucket", "__nb_first", "__nb_last"
+_B, _RN, _LAST, _POS = "__nb_bucket", "__nb_first", "__nb_last", "__nb_pos"
 
 
 def largest_group(df: DataFrame, keys: list[str]) -> tuple[int, int]:
@@ -50,6 +50,7 @@ def with_neighbors(
     keys: list[str],
     order_by,
     columns: dict[str, tuple[str, str]],
+    position: str | None = None,
     max_group_rows: int = 2_000_000,
     rows_per_bucket: int = 1_000_000,
     max_buckets: int = 1024,
@@ -60,7 +61,8 @@ def with_neighbors(
     ``columns`` maps an output name to ``(source column, "previous" | "next")``;
     rows are ordered by ``order_by`` and then by every other column. The
     first row of a key has no previous value and the last no next value
-    (NULL), as with ``lag``/``lead``.
+    (NULL), as with ``lag``/``lead``. With ``position``, a column of that
+    name holds the row's 1-based position within its key (``row_number``).
     """
     orders = complete_order(df, order_by)
     top, rows = largest_group(df, keys)
@@ -69,7 +71,7 @@ def with_neighbors(
         return df.select("*", *[
             (F.lag if side == PREVIOUS else F.lead)(F.col(src)).over(w).alias(name)
             for name, (src, side) in columns.items()
-        ])
+        ], *([F.row_number().over(w).cast("long").alias(position)] if position else []))
 
     full_key = sort_struct(df, [Order(k) for k in keys] + [o for o in orders if o.column not in keys])
     floor = df.sparkSession.sparkContext.defaultParallelism
@@ -80,9 +82,9 @@ def with_neighbors(
         "*",
         *[(F.lag if side == PREVIOUS else F.lead)(F.col(src)).over(w).alias(name)
           for name, (src, side) in columns.items()],
-        (F.row_number().over(w) == 1).alias(_RN),
+        F.row_number().over(w).cast("long").alias(_POS),
         F.lead(F.lit(1)).over(w).isNull().alias(_LAST),
-    )
+    ).withColumn(_RN, F.col(_POS) == 1)
     prev_src = sorted({src for src, side in columns.values() if side == PREVIOUS})
     next_src = sorted({src for src, side in columns.values() if side == NEXT})
     # Right sides get fresh names so the self-join condition stays unambiguous.
@@ -108,10 +110,21 @@ def with_neighbors(
             *[F.col(s).alias(f"__nb_n_{s}") for s in next_src],
         )
         edge = edge.join(starts, on, "left").drop(*right_part)
-    fixed = edge.select(*df.columns, *[
+    fixed = edge.select(*df.columns, _B, _POS, *[
         F.when(F.col(_RN if side == PREVIOUS else _LAST),
                F.col(f"__nb_{'p' if side == PREVIOUS else 'n'}_{src}")).otherwise(F.col(name)).alias(name)
         for name, (src, side) in columns.items()
-    ])
-    inner = x.where(~(F.col(_RN) | F.col(_LAST))).select(*df.columns, *columns)
-    return inner.unionByName(fixed)
+    ]).select(*df.columns, *columns, _B, _POS)
+    inner = x.where(~(F.col(_RN) | F.col(_LAST))).select(*df.columns, *columns, _B, _POS)
+    out = inner.unionByName(fixed)
+    if not position:
+        return out.drop(_B, _POS)
+    # Rows of the same key in earlier ranges: at most one count per range and key.
+    counts = x.groupBy(_B, *keys).agg(F.count(F.lit(1)).alias("__nb_n"))
+    before = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        *[F.col(c).alias(r) for c, r in zip(part, right_part)],
+        F.coalesce(F.sum("__nb_n").over(before), F.lit(0)).alias("__nb_off"),
+    )
+    placed = out.join(offsets, on, "left").drop(*right_part)
+    return placed.withColumn(position, F.col(_POS) + F.col("__nb_off")).drop(_B, _POS, "__nb_off")

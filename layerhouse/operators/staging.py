@@ -4,28 +4,36 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from layerhouse.warehouse import FileSystem
 
 
-def computed_once(df: DataFrame) -> DataFrame:
-    """``df`` computed once and cut from its lineage, for a result that several jobs read.
+def staging_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder for intermediate tables: under ``spark.checkpoint.dir`` (a shared
+    folder on a cluster), or under the warehouse directory when none is set."""
+    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{base.rstrip('/')}/layerhouse-{purpose}-{uuid.uuid4().hex[:12]}"
 
-    With a checkpoint folder on the session (``spark.checkpoint.dir``, a
-    shared folder on a cluster) the rows are written there by one job, held
-    in memory only while they are written: later jobs read the files, and a
-    lost executor costs no recomputation of the upstream plan. Without a
-    checkpoint folder ``df`` is returned unchanged and each job recomputes it.
+
+def computed_once(df: DataFrame, metrics: list[Column] | None = None, purpose: str = "staged"):
+    """``df`` computed once, written as a Parquet table and read back, for a result several jobs read.
+
+    One job writes the rows (under :func:`staging_folder`); later jobs read
+    the files, so the upstream plan never runs again, lineage is cut and a
+    lost executor costs no recomputation. The read-back table carries real
+    file statistics. With ``metrics`` (aggregate columns), returns
+    ``(table, values)`` where ``values`` maps each metric's name to its
+    value, observed during the same write; otherwise returns the table.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir() is None:
-        return df
-    df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
+    spark = df.sparkSession
+    path = staging_folder(spark, purpose)
+    if metrics:
+        obs = Observation(f"{purpose}_{uuid.uuid4().hex[:8]}")
+        df.observe(obs, *metrics).write.parquet(path)
+        return spark.read.parquet(path), obs.get
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 class RoundTables:
@@ -40,9 +48,8 @@ class RoundTables:
     """
 
     def __init__(self, spark: SparkSession, purpose: str):
-        base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.sql.warehouse.dir")
         self.spark = spark
-        self.root = f"{base.rstrip('/')}/layerhouse-{purpose}-{uuid.uuid4().hex[:12]}"
+        self.root = staging_folder(spark, purpose)
         self.fs = FileSystem(spark, self.root)
         self._written: list[str] = []
         self._count = 0

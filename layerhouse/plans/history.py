@@ -1,17 +1,18 @@
 """Versioned history: type-2 customer ranges, product cost changes and as-of matching.
 
-Windows here are partitioned by one entity (a customer id or a product
-number), so each window task sorts one entity's versions only.
+Previous/next versions and version numbers come from
+:func:`~layerhouse.operators.neighbors.with_neighbors`, which splits an
+entity with a very large number of versions across tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerhouse.operators.joins import left_lookup
-from layerhouse.operators.neighbors import PREVIOUS, with_neighbors
-from layerhouse.operators.ordering import Order, window_order
+from layerhouse.operators.neighbors import NEXT, PREVIOUS, with_neighbors
+from layerhouse.operators.ordering import Order
 from layerhouse.plans.silver import build_silver, cleanse_customer_columns
 from layerhouse.sources.tables import CRM_CUST_INFO, read_bronze, read_typed
 
@@ -19,18 +20,22 @@ CUSTOMER_VERSION_COLUMNS = ["cst_key", "cst_firstname", "cst_lastname", "cst_mar
 
 
 def customer_history(raw: DataFrame) -> DataFrame:
-    """Every distinct dated, cleansed version of a customer with its validity range."""
+    """Every distinct dated, cleansed version of a customer with its validity range.
+
+    The next version's create date and the version number come from
+    :func:`~layerhouse.operators.neighbors.with_neighbors`, so a customer
+    with a very large number of versions is split across tasks.
+    """
     dated = raw.where(F.col("cst_id").isNotNull() & F.col("cst_create_date").isNotNull())
     versions = cleanse_customer_columns(dated).dropDuplicates()
-    order = window_order([Order("cst_create_date")] + [Order(c) for c in CUSTOMER_VERSION_COLUMNS])
-    w = Window.partitionBy("cst_id").orderBy(*order)
-    valid_to = F.date_sub(F.lead("cst_create_date").over(w), 1)
-    out = versions.select(
+    order = [Order("cst_create_date")] + [Order(c) for c in CUSTOMER_VERSION_COLUMNS]
+    ranged = with_neighbors(versions, ["cst_id"], order, {"__next": ("cst_create_date", NEXT)}, "__version")
+    out = ranged.select(
         "cst_id",
-        F.row_number().over(w).alias("version"),
+        F.col("__version").cast("int").alias("version"),
         *CUSTOMER_VERSION_COLUMNS,
         F.col("cst_create_date").alias("valid_from"),
-        valid_to.alias("valid_to"),
+        F.date_sub(F.col("__next"), 1).alias("valid_to"),
     )
     return out.withColumn("is_current", F.col("valid_to").isNull())
 

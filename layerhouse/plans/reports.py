@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from layerhouse.operators.joins import left_lookup
 from layerhouse.operators.keys import rank_values
 from layerhouse.operators.ordering import Order
+from layerhouse.operators.staging import computed_once
 from layerhouse.plans.gold import FACT_COLUMNS, Gold, build_gold, build_star
 from layerhouse.plans.silver import DEFAULT_AS_OF, DEFAULT_LOAD_TS, build_silver
 from layerhouse.sources.tables import read_bronze
@@ -388,6 +389,8 @@ def customer_rfm_scores(spark: SparkSession, folder: str, as_of: dt.date = DEFAU
             "monetary",
         )
     )
+    # One row per customer, read by the count, three rankings and their lookups: computed once.
+    per = computed_once(per)
     scored = per.count()
     if scored == 0:
         return per.select(*per.columns, *[F.lit(None).cast("int").alias(c) for c in ("r_score", "f_score", "m_score")])
