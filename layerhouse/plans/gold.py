@@ -13,6 +13,7 @@ shuffle of the fact.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -122,7 +123,11 @@ class Gold:
 
 
 def build_gold(silver: Silver, **key_options) -> Gold:
-    return Gold(dim_customers(silver, **key_options), dim_products(silver, **key_options), silver)
+    """Both dimensions of one silver load, numbered concurrently (their jobs are independent)."""
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        customers = pool.submit(dim_customers, silver, **key_options)
+        products = pool.submit(dim_products, silver, **key_options)
+        return Gold(customers.result(), products.result(), silver)
 
 
 def build_star(

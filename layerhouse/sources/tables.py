@@ -8,6 +8,7 @@ DATE, and ``yyyymmdd`` order dates still raw INT.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,5 +102,10 @@ class Bronze:
 
 
 def read_bronze(spark: SparkSession, folder: str) -> Bronze:
-    """Read the six bronze tables from a folder of ``<table>.parquet`` files."""
-    return Bronze.from_tables({n: read_typed(spark, folder, n) for n in BRONZE_TABLES})
+    """Read the six bronze tables from a folder of ``<table>.parquet`` files.
+
+    The six file listings and schema reads are independent, so they run concurrently.
+    """
+    with ThreadPoolExecutor(max_workers=len(BRONZE_TABLES)) as pool:
+        tables = list(pool.map(lambda n: read_typed(spark, folder, n), BRONZE_TABLES))
+    return Bronze.from_tables(dict(zip(BRONZE_TABLES, tables)))
