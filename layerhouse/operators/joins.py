@@ -2,13 +2,14 @@
 
 All joins in the warehouse are left outer equi-joins on one column: unmatched
 base rows survive with NULLs, NULL keys never match and repeated lookup keys
-multiply rows. Three things keep them cheap at scale:
+multiply rows. Two things keep them cheap at scale:
 
-* Base rows with a NULL key cannot match, so they bypass the join entirely
-  instead of all hashing into one shuffle partition.
 * The lookup side is broadcast only after its row count is proven to be
-  within ``broadcast_max_rows`` (counting stops one row past the bound).
-* Otherwise it is a shuffle join in which hot keys are salted: keys holding
+  within ``broadcast_max_rows`` (counting stops one row past the bound);
+  the base is then read once and never shuffled.
+* Otherwise it is a shuffle join in which base rows with a NULL key (which
+  cannot match) draw a random salt, so they spread over the shuffle instead
+  of all hashing into one partition, and hot keys are salted: keys holding
   more than ``hot_key_rows`` base rows are found with a map-side combined
   count (a table of at most ``rows / hot_key_rows`` keys, so its broadcast is
   bounded), their base rows are spread over several salt values and their
@@ -44,6 +45,7 @@ def left_lookup(
     lookup_rows: int | None = None,
     broadcast_max_rows: int = 1_000_000,
     hot_key_rows: int = 1_000_000,
+    null_spread: int = 1024,
     seed: int = 11,
 ) -> DataFrame:
     """Left-join ``base`` to ``lookup`` on ``base_key = lookup_key`` and add ``cols``.
@@ -64,18 +66,8 @@ def left_lookup(
     right = lookup.where(right_nn).select(
         *[F.col(k).alias(r) for k, r in zip(lkeys, rnames)], *[F.col(c) for c in cols]
     )
-    types = {f.name: f.dataType for f in right.schema.fields}
     out_cols = base.columns + cols
 
-    base_nn = None
-    for k in bkeys:
-        c = F.col(k).isNotNull()
-        base_nn = c if base_nn is None else base_nn & c
-    unkeyed = base.where(~base_nn).select(
-        *base.columns, *[F.lit(None).cast(types[c]).alias(c) for c in cols]
-    )
-    keyed = base.where(base_nn)
-
     def on(extra: Column | None = None) -> Column:
         cond = None
         for b, r in zip(bkeys, rnames):
@@ -90,24 +82,31 @@ def left_lookup(
     if lookup_rows is None:
         lookup_rows = rows_within(right, broadcast_max_rows)
     if lookup_rows is not None and lookup_rows <= broadcast_max_rows:
-        joined = keyed.join(F.broadcast(right), on(), "left")
-        return joined.select(*out_cols).unionByName(unkeyed)
+        # No shuffle of the base: NULL keys simply find no match.
+        return base.join(F.broadcast(right), on(), "left").select(*out_cols)
 
+    base_nn = None
+    for k in bkeys:
+        c = F.col(k).isNotNull()
+        base_nn = c if base_nn is None else base_nn & c
     hot_key = F.struct(*[F.col(k) for k in bkeys]) if len(bkeys) > 1 else F.col(bkeys[0])
     right_key = F.struct(*[F.col(r).alias(k) for r, k in zip(rnames, bkeys)]) if len(bkeys) > 1 else F.col(rnames[0])
     hot = (
-        keyed.groupBy(hot_key.alias(HOT))
+        base.where(base_nn)
+        .groupBy(hot_key.alias(HOT))
         .agg(F.count(F.lit(1)).alias("__n"))
         .where(F.col("__n") > hot_key_rows)
         .select(HOT, F.ceil(F.col("__n") / F.lit(hot_key_rows)).cast("int").alias(SALTS))
     )
+    # Rows with a NULL key can never match; a random salt spreads them over the shuffle
+    # instead of hashing them all into one partition. Hot keys draw one of their salts.
     salted_base = (
-        keyed.join(F.broadcast(hot), hot_key == F.col(HOT), "left")
+        base.join(F.broadcast(hot), hot_key == F.col(HOT), "left")
         .withColumn(
             SALT,
-            F.when(F.col(SALTS).isNull(), F.lit(0)).otherwise(
-                F.floor(F.rand(seed) * F.col(SALTS)).cast("int")
-            ),
+            F.when(~base_nn, F.floor(F.rand(seed) * F.lit(null_spread)).cast("int"))
+            .when(F.col(SALTS).isNull(), F.lit(0))
+            .otherwise(F.floor(F.rand(seed) * F.col(SALTS)).cast("int")),
         )
         .drop(HOT, SALTS)
     )
@@ -124,7 +123,7 @@ def left_lookup(
         .drop(HOT, SALTS)
     )
     joined = salted_base.join(salted_lookup, on(F.col(SALT) == F.col("__lookup_salt")), "left")
-    return joined.select(*out_cols).unionByName(unkeyed)
+    return joined.select(*out_cols)
 
 
 def flag_matches(
