@@ -38,3 +38,37 @@ def test_dimensions_are_never_moved_to_a_single_partition(spark):
 def test_silver_sales_has_no_shuffle(spark):
     plan = _plan(builds.silver_sales(spark, data_dir("sf0.001")))
     assert "Exchange" not in plan
+
+
+def test_shuffle_lookup_splits_a_hot_key_at_run_time(spark):
+    from pyspark.sql import functions as F
+
+    from layerhouse.operators.joins import left_lookup
+
+    small = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    saved = {k: spark.conf.get(k, None) for k in small}
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        # A third of the base rows share one key and a fifth have no key.
+        key = F.when(F.col("id") % 3 == 0, F.lit(7)).when(F.col("id") % 5 == 0, F.lit(None)).otherwise(F.col("id") % 1000)
+        base = spark.range(60000).select(key.alias("k"), "id")
+        look = spark.range(1000).select(F.col("id").alias("lk"), (F.col("id") * 2).alias("v"))
+        out = left_lookup(base, look, "k", "lk", ["v"], broadcast_max_rows=0)
+        rows = out.collect()
+        assert len(rows) == 60000
+        assert all(r.v == (None if r.k is None else 2 * r.k) for r in rows)
+        assert "skew=true" in _plan(out)
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
