@@ -9,6 +9,7 @@ customer or product adds at most one partial row per map task to a shuffle.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -358,19 +359,22 @@ def days_between_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
-def score_by_rank(df: DataFrame, metric: str, worst_first: Order, name: str, scored: int, buckets: int = 5) -> DataFrame:
-    """Add ``name`` = 1 + floor(buckets * (w - 1) / scored), w = 1 + rows strictly worse on ``metric``.
-
-    ``worst_first`` orders ``metric`` from worst to best, so ``w`` is SQL
-    ``rank()`` in that order. It is computed without a single-partition window
-    (:func:`~layerhouse.operators.keys.rank_values`) and looked up by value.
-    """
-    ranks, _ = rank_values(df.select(metric), [worst_first], "__w")
+def score_by_rank(df: DataFrame, metric: str, ranks: DataFrame, name: str, scored: int, buckets: int = 5) -> DataFrame:
+    """Add ``name`` = 1 + floor(buckets * (w - 1) / scored), with ``w`` looked up by ``metric`` in ``ranks``."""
     joined = left_lookup(df, ranks, metric, metric, ["__w"])
     score = (F.lit(1) + F.floor(F.lit(buckets) * (F.col("__w") - 1) / F.lit(scored))).cast("int")
     return joined.withColumn(name, score).drop("__w")
 
 
+def worst_first_ranks(df: DataFrame, metric: str, worst_first: Order) -> DataFrame:
+    """Per distinct ``metric`` value, ``__w`` = 1 + rows strictly worse (SQL ``rank()`` worst first).
+
+    Computed without a single-partition window
+    (:func:`~layerhouse.operators.keys.rank_values`).
+    """
+    return rank_values(df.select(metric), [worst_first], "__w")[0]
+
+
 def customer_rfm_scores(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Recency, frequency and monetary value per buying customer, each scored 1 to 5 by rank."""
     s = star(spark, folder, as_of=as_of).where(F.col("customer_key").isNotNull())
@@ -394,9 +398,18 @@ def customer_rfm_scores(spark: SparkSession, folder: str, as_of: dt.date = DEFAU
     scored = per.count()
     if scored == 0:
         return per.select(*per.columns, *[F.lit(None).cast("int").alias(c) for c in ("r_score", "f_score", "m_score")])
-    out = score_by_rank(per, "recency_days", Order("recency_days", descending=True), "r_score", scored)
-    out = score_by_rank(out, "frequency", Order("frequency"), "f_score", scored)
-    out = score_by_rank(out, "monetary", Order("monetary"), "m_score", scored)
+    metrics = {
+        "r_score": ("recency_days", Order("recency_days", descending=True)),
+        "f_score": ("frequency", Order("frequency")),
+        "m_score": ("monetary", Order("monetary")),
+    }
+    # The three rankings are independent jobs: run them concurrently.
+    with ThreadPoolExecutor(max_workers=len(metrics)) as pool:
+        ranks = {n: pool.submit(worst_first_ranks, per, m, o) for n, (m, o) in metrics.items()}
+        ranks = {n: f.result() for n, f in ranks.items()}
+    out = per
+    for name, (metric, _) in metrics.items():
+        out = score_by_rank(out, metric, ranks[name], name, scored)
     return out.select("customer_key", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score")
 
 
