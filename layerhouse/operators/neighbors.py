@@ -17,9 +17,15 @@ copies of one row) lands on a single executor. Here:
    value from the first row in the range after. That is one row per
    (range, key) on each side, joined on (range, key) NULL-safely.
 
+Positions within a key (``row_number``) follow the same way: the position
+inside a (range, key) plus the key's row count in earlier ranges, a running
+sum over at most one count per range and key.
+
 Ties in the order are broken by every other column (ascending, NULLs last),
 so both paths give the same rows; rows that tie on every column are copies,
-whose neighbours are interchangeable.
+whose neighbours are interchangeable. The input is read more than once (the
+group count, the sample and the result), so it must be deterministic; any
+plan over stored tables is.
 """
 
 from __future__ import annotations

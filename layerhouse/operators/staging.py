@@ -31,9 +31,9 @@ def computed_once(df: DataFrame, metrics: list[Column] | None = None, purpose: s
     if metrics:
         obs = Observation(f"{purpose}_{uuid.uuid4().hex[:8]}")
         df.observe(obs, *metrics).write.parquet(path)
-        return spark.read.parquet(path), obs.get
+        return spark.read.schema(df.schema).parquet(path), obs.get
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 class RoundTables:
@@ -65,7 +65,7 @@ class RoundTables:
         self._count += 1
         df.write.parquet(path)
         self._written.append(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def remove(self, path: str) -> None:
         """Remove a table written here that no later read needs."""

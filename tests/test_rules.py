@@ -182,3 +182,9 @@ def test_long_chain_converges_in_few_rounds(spark):
     df = spark.createDataFrame(edges, "node INT, link STRING")
     got = dict(min_label_components(df, "node", "link", max_rounds=30).collect())
     assert got == _union_find(edges)
+
+
+def test_numbering_and_components_of_empty_input(spark):
+    empty = spark.createDataFrame([], "a INT, b STRING")
+    assert numbered(empty, ["a"], "key")[0].count() == 0
+    assert min_label_components(empty, "a", "b").count() == 0
