@@ -77,7 +77,8 @@ def revenue_by_country_category(spark: SparkSession, folder: str) -> DataFrame:
 def category_share_of_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per (category, subcategory) and its share of all revenue."""
     s = star(spark, folder, product_attrs=("category", "subcategory"))
-    per = s.groupBy("category", "subcategory").agg(revenue_or_zero().alias("revenue"))
+    # One row per subcategory, read twice (rows and total): written once so the fact is read once.
+    per = computed_once(s.groupBy("category", "subcategory").agg(revenue_or_zero().alias("revenue")))
     total = per.agg(F.sum("revenue")).scalar()
     return per.select(
         "category", "subcategory", "revenue",
@@ -444,11 +445,13 @@ def approx_amount_quantiles(spark: SparkSession, folder: str, accuracy: int = 10
 def approx_top_products(spark: SparkSession, folder: str, min_share: float = 0.01) -> DataFrame:
     """Products holding at least ``min_share`` of the fact lines that have a product.
 
-    Line counts per product are combined on the map side; the total is a
-    scalar subquery, so no row passes through the driver.
+    Line counts per product are combined on the map side and written once;
+    the total is a scalar subquery over them, so the fact is read once and
+    no row passes through the driver.
     """
     s = star(spark, folder).where(F.col("product_key").isNotNull())
-    per = s.groupBy("product_key").agg(F.count(F.lit(1)).alias("n"))
+    # One row per product, read twice (rows and total): written once so the fact is read once.
+    per = computed_once(s.groupBy("product_key").agg(F.count(F.lit(1)).alias("n")))
     total = per.agg(F.sum("n")).scalar()
     return per.where(F.col("n") >= F.lit(min_share) * total).select(
         "product_key", F.col("n").cast("double").alias("est_lines")
