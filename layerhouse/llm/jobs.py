@@ -2,12 +2,26 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from layerhouse.llm.fingerprints import fingerprints_with_edits
 from layerhouse.llm.near_duplicates import near_duplicate_groups
+from layerhouse.llm.token_counts import token_counts
 from layerhouse.sources.tables import read_table
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents, and which document of each group stays."""
     return near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document under the 50k byte-level BPE vocabulary in ``TOKENIZER_DIR``."""
+    return token_counts(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, with their likeness."""
+    return fingerprints_with_edits(read_table(spark, folder, "documents"))

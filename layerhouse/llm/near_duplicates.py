@@ -10,15 +10,16 @@ coordinates collide, then confirmed on the full shingle sets.
 Keys that many documents share are never expanded into pairs. Their
 documents are posted again under the rarest of their own shingles, which
 separates those that merely share a passage or a template. What is still
-crowded is compared with its smallest member, the leader: two documents
-whose common shingles all belong to the leader are then both linked with the
-leader too, so only documents that share something outside it have to meet
-again, one level down. Every level leaves the leader out, so groups shrink
-until pairs are few.
+crowded is compared with its most typical member, the leader. If two similar
+documents differ from the leader in nothing alike, each of them is so close
+to the leader that it is linked with it. So only a document that is not
+linked with the leader still has to meet others, namely those that share
+enough differences (extra shingles, or missing ones) with it.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +30,7 @@ from pyspark.sql import types as T
 
 from layerhouse.llm.components import linked_components
 from layerhouse.llm.textbytes import U64, list_array, mixed, odd_constants, row_minima, shingles_of, text_slices, words_of
-from layerhouse.operators.staging import computed_once
+from layerhouse.operators.staging import computed_once, staging_folder
 
 COORDINATES = 32
 #: Of 32 coordinates, a pair of similarity 0.85 agrees on fewer than 16 about once in a million.
@@ -101,6 +102,8 @@ def similar_links(texts: DataFrame, percent: int = 85, words: int = 5, crowd: in
     through others. Keys held by more than ``crowd`` documents are resolved
     through leaders instead of pairs.
     """
+    spark = texts.sparkSession
+    folder = staging_folder(spark, "near-duplicates")
     texts = texts.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = computed_once(texts.mapInArrow(
         _signatures(words), "doc_id long, n_shingles long, set_sum long, set_mix long, signature array<int>"), purpose="signatures")
@@ -119,8 +122,8 @@ def similar_links(texts: DataFrame, percent: int = 85, words: int = 5, crowd: in
     few = met.join(holders.where(F.col("holders").between(2, crowd)), "key")
     pairs = _pairs_within(few.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("id", "signature"))).alias("members")))
     matches = F.size(F.filter(F.arrays_zip(F.col("x.signature").alias("p"), F.col("y.signature").alias("q")), lambda c: c.p == c.q))
-    pairs = computed_once(
-        pairs.where(matches >= LEAST_MATCHES).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), purpose="pairs")
+    pairs.where(matches >= LEAST_MATCHES).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct().write.parquet(f"{folder}/pairs/0")
+    pairs = spark.read.schema("a long, b long").parquet(f"{folder}/pairs/0")
     crowded = met.join(holders.where(F.col("holders") > crowd), "key").select("id").distinct().withColumn("crowded", F.lit(True))
 
     # Full shingle sets of the documents still in question.
@@ -142,26 +145,38 @@ def similar_links(texts: DataFrame, percent: int = 85, words: int = 5, crowd: in
     postings = _rarest(
         full.where("crowded").select("id", F.size("shingles").alias("n_keys"), F.explode("shingles").alias("key")),
         "key", size - F.ceil(size * percent / 100) + 1)
-    links = None
-    while True:
-        postings = computed_once(postings, purpose="postings")
-        groups = postings.groupBy("key").agg(F.count(F.lit(1)).alias("holders"), F.min(F.struct("n_keys", "alone", "id")).alias("leader"))
-        few = postings.join(groups.where(F.col("holders").between(2, crowd)), "key").groupBy("key").agg(
-            F.sort_array(F.collect_set("id")).alias("members"))
-        pairs = pairs.union(_pairs_within(few).select(F.col("x").alias("a"), F.col("y").alias("b")))
-        many = computed_once(
-            postings.join(groups.where(F.col("holders") > crowd), "key").where("id != leader.id")
-            .select(F.col("leader.id").alias("a"), F.col("id").alias("b"), "n_keys", "alone").distinct(), purpose="leaders")
-        if many.isEmpty():
-            break
-        stars = compared(many)
-        found = stars.where("similar").select("a", "b")
-        links = found if links is None else links.union(found)
-        outside = stars.select("a", F.col("b").alias("id"), "n_keys", "alone", F.explode(F.array_except("q", "p")).alias("key")).select(
-            "id", "n_keys", "alone", F.xxhash64("a", "key").alias("key"))
-        postings = outside.join(outside.groupBy("key").count().where("count > 1").select("key"), "key").select("id", "n_keys", "alone", "key")
-    found = compared(pairs.distinct()).where("similar").select("a", "b")
-    links = found if links is None else links.union(found)
+    # Similar sizes fall into one class or neighbouring ones.
+    size_class = F.floor(F.log(F.col("n_keys").cast("double")) / math.log(100 / percent))
+    postings = postings.select("id", "alone", F.explode(F.array(size_class, size_class + 1)).alias("class"), "key").select(
+        "id", "alone", F.xxhash64("class", "key").alias("key"))
+    postings = computed_once(postings, purpose="postings")
+    groups = postings.groupBy("key").agg(F.count(F.lit(1)).alias("holders"), F.min(F.struct("alone", "id")).alias("leader")).where("holders > 1")
+    few = postings.join(groups.where(F.col("holders") <= crowd), "key").groupBy("key").agg(F.sort_array(F.collect_set("id")).alias("members"))
+    _pairs_within(few).select(F.col("x").alias("a"), F.col("y").alias("b")).distinct().write.parquet(f"{folder}/pairs/1")
+
+    # Crowds: link with the leader, then meet under shared differences from it.
+    stars = compared(postings.join(groups.where(F.col("holders") > crowd), "key").where("id != leader.id").select(
+        F.col("leader.id").alias("a"), F.col("id").alias("b")).distinct())
+    extra, lacking = F.array_except("q", "p"), F.array_except("p", "q")
+    followers = computed_once(stars.select(
+        F.col("a").alias("leader"), F.col("b").alias("id"), "similar", F.size("q").alias("size"), extra.alias("extra"), lacking.alias("lacking")
+    ).withColumn("common", F.col("size") - F.size("extra")).withColumn("close", 100 * F.col("common") >= percent * F.col("size")), purpose="followers")
+    followers.where("similar").select(F.col("leader").alias("a"), F.col("id").alias("b")).write.parquet(f"{folder}/links/0")
+    differences = followers.select(
+        "leader", "id", "similar", "size", "common", "close", (F.size("extra") + F.size("lacking")).alias("apart"),
+        F.explode(F.concat("extra", F.when(F.col("close"), F.transform("lacking", F.bitwise_not)).otherwise(F.array().cast("array<bigint>")))).alias("key"))
+    columns = ["id", "size", "common", "close", "apart"]
+    one, other = (differences.select("leader", "key", F.struct(*columns).alias(side), F.col("similar").alias(f"{side}_linked")) for side in "xy")
+    least_common = F.when(
+        F.col("x.close") & F.col("y.close"),
+        (F.col("x.apart") + F.col("y.apart") - (F.col("x.size") + F.col("y.size")) * ((100 - percent) / (100 + percent))) / 2
+    ).otherwise((F.col("x.size") + F.col("y.size")) * (percent / (100 + percent)) - F.least("x.common", "y.common"))
+    one.where("not x_linked").join(other, ["leader", "key"]).where("y_linked or x.id < y.id").groupBy("leader", "x", "y").count().where(
+        F.col("count") >= least_common - 1e-6).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct().write.parquet(f"{folder}/pairs/2")
+
+    pairs = spark.read.schema("a long, b long").parquet(*[f"{folder}/pairs/{i}" for i in range(3)])
+    compared(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()).where("similar").select("a", "b").write.parquet(f"{folder}/links/1")
+    links = spark.read.schema("a long, b long").parquet(f"{folder}/links/0", f"{folder}/links/1")
     return signed.join(sets.drop("signature"), same, "left").select("doc_id", "n_shingles", "id"), links
 
 
