@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from layerhouse.llm.fingerprints import fingerprints_with_edits
 from layerhouse.llm.near_duplicates import near_duplicate_groups
+from layerhouse.llm.quality import classify_quality
+from layerhouse.llm.secrets import scan_secrets
 from layerhouse.llm.token_counts import token_counts
+from layerhouse.llm.toxicity import classify_toxicity
 from layerhouse.sources.tables import read_table
 
 
@@ -25,3 +28,18 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, with their likeness."""
     return fingerprints_with_edits(read_table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from the ``labels`` table."""
+    return classify_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score and toxic passages of every document, learned from the ``labels`` table."""
+    return classify_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document, and which of them look live."""
+    return scan_secrets(read_table(spark, folder, "documents"))
