@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from layerhouse.llm.fingerprints import fingerprints_with_edits
 from layerhouse.llm.near_duplicates import near_duplicate_groups
 from layerhouse.llm.quality import classify_quality
-from layerhouse.llm.secrets import scan_secrets
+from layerhouse.llm.repeated_passages import repeated_passages
+from layerhouse.llm.secret_scan import scan_secrets
 from layerhouse.llm.token_counts import token_counts
 from layerhouse.llm.toxicity import classify_toxicity
 from layerhouse.sources.tables import read_table
@@ -43,3 +44,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document, and which of them look live."""
     return scan_secrets(read_table(spark, folder, "documents"))
+
+
+def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 100 bytes or more that stand earlier in the corpus, removed from every document."""
+    return repeated_passages(read_table(spark, folder, "documents"))

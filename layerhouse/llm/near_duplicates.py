@@ -162,17 +162,24 @@ def similar_links(texts: DataFrame, percent: int = 85, words: int = 5, crowd: in
         F.col("a").alias("leader"), F.col("b").alias("id"), "similar", F.size("q").alias("size"), extra.alias("extra"), lacking.alias("lacking")
     ).withColumn("common", F.col("size") - F.size("extra")).withColumn("close", 100 * F.col("common") >= percent * F.col("size")), purpose="followers")
     followers.where("similar").select(F.col("leader").alias("a"), F.col("id").alias("b")).write.parquet(f"{folder}/links/0")
-    differences = followers.select(
-        "leader", "id", "similar", "size", "common", "close", (F.size("extra") + F.size("lacking")).alias("apart"),
-        F.explode(F.concat("extra", F.when(F.col("close"), F.transform("lacking", F.bitwise_not)).otherwise(F.array().cast("array<bigint>")))).alias("key"))
-    columns = ["id", "size", "common", "close", "apart"]
-    one, other = (differences.select("leader", "key", F.struct(*columns).alias(side), F.col("similar").alias(f"{side}_linked")) for side in "xy")
+    missing = F.when(F.col("close"), F.col("lacking")).otherwise(F.array().cast("array<bigint>"))
+    sides = ["id", "size", "common", "close", (F.size("extra") + F.size("lacking")).alias("apart"), F.size(missing).alias("missing")]
+    differences = followers.select("leader", "similar", F.struct(*sides).alias("x"), F.explode(F.concat(
+        F.transform("extra", lambda k: F.struct(k.alias("key"), F.lit(True).alias("extra"))),
+        F.transform(missing, lambda k: F.struct(k.alias("key"), F.lit(False).alias("extra"))))).alias("d")).select("leader", "d.*", "x", "similar")
+    sizes = F.col("x.size") + F.col("y.size")
     least_common = F.when(
-        F.col("x.close") & F.col("y.close"),
-        (F.col("x.apart") + F.col("y.apart") - (F.col("x.size") + F.col("y.size")) * ((100 - percent) / (100 + percent))) / 2
-    ).otherwise((F.col("x.size") + F.col("y.size")) * (percent / (100 + percent)) - F.least("x.common", "y.common"))
-    one.where("not x_linked").join(other, ["leader", "key"]).where("y_linked or x.id < y.id").groupBy("leader", "x", "y").count().where(
-        F.col("count") >= least_common - 1e-6).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct().write.parquet(f"{folder}/pairs/2")
+        F.col("x.close") & F.col("y.close"), (F.col("x.apart") + F.col("y.apart") - sizes * ((100 - percent) / (100 + percent))) / 2
+    ).otherwise(sizes * (percent / (100 + percent)) - F.least("x.common", "y.common")) - 1e-6
+    # Missing shingles count only for pairs that could do without a common extra one.
+    most_missing = F.least("x.missing", "y.missing")
+    may_lack = least_common <= most_missing
+    met = differences.where("not similar").drop("similar").join(
+        differences.withColumnsRenamed({"x": "y", "similar": "y_similar"}), ["leader", "key", "extra"]
+    ).where((F.col("y_similar") | (F.col("x.id") < F.col("y.id"))) & (F.col("extra") | may_lack))
+    shared = F.count_if("extra") + F.when(may_lack, F.count_if(~F.col("extra"))).otherwise(most_missing)
+    met.groupBy("leader", "x", "y").agg(shared.alias("shared")).where(F.col("shared") >= least_common).select(
+        F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct().write.parquet(f"{folder}/pairs/2")
 
     pairs = spark.read.schema("a long, b long").parquet(*[f"{folder}/pairs/{i}" for i in range(3)])
     compared(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()).where("similar").select("a", "b").write.parquet(f"{folder}/links/1")
