@@ -13,6 +13,7 @@ from layerhouse.llm.repeated_passages import repeated_passages
 from layerhouse.llm.secret_scan import scan_secrets
 from layerhouse.llm.token_counts import token_counts
 from layerhouse.llm.toxicity import classify_toxicity
+from layerhouse.llm.vector_search import nearest_by_inner_product
 from layerhouse.sources.tables import read_table
 
 
@@ -49,3 +50,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 100 bytes or more that stand earlier in the corpus, removed from every document."""
     return repeated_passages(read_table(spark, folder, "documents"))
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest inner products of every fiftieth embedding."""
+    return nearest_by_inner_product(read_table(spark, folder, "embeddings"))
