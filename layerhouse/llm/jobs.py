@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from layerhouse.llm.fingerprints import fingerprints_with_edits
+from layerhouse.llm.mixing import mixed_sources
 from layerhouse.llm.near_duplicates import near_duplicate_groups
+from layerhouse.llm.packing import pack_documents
 from layerhouse.llm.quality import classify_quality
 from layerhouse.llm.repeated_passages import repeated_passages
 from layerhouse.llm.secret_scan import scan_secrets
@@ -55,3 +57,14 @@ def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The five highest inner products of every fiftieth embedding."""
     return nearest_by_inner_product(read_table(spark, folder, "embeddings"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document packed into training sequences of 2,048, 4,096 or 8,192 tokens."""
+    return pack_documents(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's topic, its chance in the balanced mixture, and whether it was drawn."""
+    return mixed_sources(read_table(spark, folder, "documents")).select(
+        "doc_id", "source", "lang", "topic", "n_words", "probability", "kept")
