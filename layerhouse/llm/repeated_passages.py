@@ -72,6 +72,8 @@ def anchored(texts: TextSlice, docs: np.ndarray, marks: np.ndarray, length: int)
 
 def merged(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sort entries into one array: (entries that stay, repeats of earlier ones, entries to look at window by window)."""
+    if not len(entries):
+        return entries, entries, entries
     entries = entries[np.argsort(entries["key"])]
     same = entries["key"][1:] == entries["key"][:-1]
     shared = np.concatenate([same, [False]]) | np.concatenate([[False], same])
