@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from layerhouse.llm.samples import held_out, training_sample
+from layerhouse.llm.samples import fitted_by_shard, held_out, training_sample
 from layerhouse.llm.textbytes import U64, TextSlice, mixed, text_slices, words_of
 
 WEIGHTS = 1 << 20
@@ -65,8 +65,6 @@ def _fit(passes: int, rate: float = 0.3, l1: float = 1e-4, l2: float = 1e-3):
                 for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
                     at, count = np.unique(features[:, a:b], return_counts=True)
                     rows.append((np.append(at, WEIGHTS), np.append(SCALE * count / max(b - a, 1), 1.0), labels[texts.first + i]))
-        if not rows:
-            return
         z, n = np.zeros(WEIGHTS + 1), np.zeros(WEIGHTS + 1)
 
         def weights(at):
@@ -91,8 +89,8 @@ def fit_quality(sample: DataFrame, shards: int = 4, passes: int = 3) -> np.ndarr
     Only the weights, whose number is fixed, reach the driver. Without
     labelled rows all weights are 0 and every score is one half.
     """
-    fitted = sample.repartition(shards, "draw").select("text", "label").mapInArrow(_fit(passes), "weights binary").collect()
-    return np.mean([np.frombuffer(r.weights, np.float32) for r in fitted] or [np.zeros(WEIGHTS + 1, np.float32)], axis=0)
+    fitted = fitted_by_shard(sample, shards, _fit(passes), "weights")
+    return np.mean([np.frombuffer(weights, np.float32) for weights in fitted] or [np.zeros(WEIGHTS + 1, np.float32)], axis=0)
 
 
 def quality_scores(docs: DataFrame, weights: np.ndarray) -> DataFrame:

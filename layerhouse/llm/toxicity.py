@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layerhouse.llm.samples import held_out, training_sample
+from layerhouse.llm.samples import fitted_by_shard, held_out, training_sample
 from layerhouse.llm.textbytes import U64, WORD_CODES, TextSlice, mixed, powers, running_sums, text_slices, words_of
 
 WORDS, STEMS = 1 << 20, 1 << 18
@@ -106,8 +106,8 @@ def fit_toxicity(sample: DataFrame, shards: int = 4) -> ToxicityModel:
 
     Tables of a fixed size and two numbers a row of the sample reach the driver.
     """
-    rows = sample.where(F.col("draw") % 2 == 0).repartition(shards, "draw").select("text", "label").mapInArrow(_count, "counts binary").collect()
-    counts = np.sum([np.zeros(2 * (WORDS + STEMS), np.int32), *(np.frombuffer(r.counts, np.int32) for r in rows)], axis=0, dtype=np.float64)
+    shares = fitted_by_shard(sample.where(F.col("draw") % 2 == 0), shards, _count, "counts")
+    counts = np.sum([np.zeros(2 * (WORDS + STEMS), np.int32), *(np.frombuffer(s, np.int32) for s in shares)], axis=0, dtype=np.float64)
     (clean_words, toxic_words), (clean_stems, toxic_stems) = counts.reshape(2, -1)[:, :WORDS], counts.reshape(2, -1)[:, WORDS:]
     share = (toxic_stems.sum() + 1) / (toxic_stems.sum() + clean_stems.sum() + 2)
 
