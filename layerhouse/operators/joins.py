@@ -4,20 +4,18 @@ All joins in the warehouse are left outer equi-joins on one column:
 unmatched base rows survive with NULLs, NULL keys never match and repeated
 lookup keys multiply rows. Two things keep them cheap at scale:
 
-* The lookup side is broadcast only after its row count is proven to be
-  within ``broadcast_max_rows`` (counting stops one row past the bound); the
-  base is then read once and never shuffled.
-* Otherwise it is a shuffle join. When the session runs adaptive execution
-  with skew-join handling, the base is read once and oversized partitions
-  (hot keys, NULL keys) are split at run time. Without it, base rows with a
-  NULL key (which cannot match) draw a random salt, so they spread over the
-  shuffle instead of all hashing into one partition, and hot keys are
-  salted: keys holding more than ``hot_key_rows`` base rows are found with a
-  map-side combined count (a table of at most ``rows / hot_key_rows`` keys,
-  so its broadcast is bounded), their base rows are spread over several salt
-  values and their lookup rows are replicated once per salt. Any salt value
-  finds every lookup row of its key, so the result does not depend on which
-  salt a row drew.
+* Whether the lookup side is broadcast is left to Spark, which knows or
+  measures its size in bytes. With adaptive execution and its skew-join
+  handling, the base is read once and oversized partitions (hot keys, NULL
+  keys) are split at run time.
+* Without it, base rows with a NULL key (which cannot match) draw a random
+  salt, so they spread over the shuffle instead of all hashing into one
+  partition, and hot keys are salted: keys holding more than ``hot_key_rows``
+  base rows are found with a map-side combined count (a table of at most
+  ``rows / hot_key_rows`` keys, so its broadcast is bounded), their base rows
+  are spread over several salt values and their lookup rows are replicated
+  once per salt. Any salt value finds every lookup row of its key, so the
+  result does not depend on which salt a row drew.
 """
 
 from __future__ import annotations
@@ -38,12 +36,6 @@ def _adaptive_skew_join(spark) -> bool:
             and conf.get("spark.sql.adaptive.skewJoin.enabled", "true").lower() == "true")
 
 
-def rows_within(df: DataFrame, bound: int) -> int | None:
-    """The row count of ``df`` if it is at most ``bound``, else None (reads at most bound+1 rows)."""
-    n = df.limit(bound + 1).count()
-    return n if n <= bound else None
-
-
 def left_lookup(
     base: DataFrame,
     lookup: DataFrame,
@@ -52,8 +44,6 @@ def left_lookup(
     cols: list[str],
     *,
     condition: Column | None = None,
-    lookup_rows: int | None = None,
-    broadcast_max_rows: int = 1_000_000,
     hot_key_rows: int = 1_000_000,
     null_spread: int = 1024,
     adaptive_skew: bool | None = None,
@@ -63,12 +53,10 @@ def left_lookup(
 
     Keys may be one column or a list of columns (all must be equal, NULL never
     matches). ``condition`` is an extra join predicate over base columns and
-    ``cols``. ``lookup_rows`` may pass a known row count of ``lookup``;
-    otherwise it is checked against ``broadcast_max_rows``. ``adaptive_skew``
-    chooses how a shuffle join handles skew: by adaptive execution (one read
-    of the base) or by explicit salting; by default adaptive execution when
-    the session enables it and its skew-join handling. Output columns: every
-    base column, then ``cols``.
+    ``cols``. ``adaptive_skew`` chooses how a shuffle join handles skew: by
+    adaptive execution (one read of the base) or by explicit salting; by
+    default adaptive execution when the session enables it and its skew-join
+    handling. Output columns: every base column, then ``cols``.
     """
     bkeys = [base_key] if isinstance(base_key, str) else list(base_key)
     lkeys = [lookup_key] if isinstance(lookup_key, str) else list(lookup_key)
@@ -93,14 +81,6 @@ def left_lookup(
             cond = cond & condition
         return cond
 
-    if lookup_rows is None:
-        lookup_rows = rows_within(right, broadcast_max_rows)
-    if lookup_rows is not None and lookup_rows <= broadcast_max_rows:
-        # No shuffle of the base: NULL keys simply find no match.
-        return base.join(F.broadcast(right), on(), "left").select(*out_cols)
-
-    # The lookup is proven larger than the broadcast bound: never broadcast it on an estimate.
-    right = right.hint("merge")
     if adaptive_skew is None:
         adaptive_skew = _adaptive_skew_join(base.sparkSession)
     if adaptive_skew:

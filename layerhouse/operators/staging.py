@@ -6,14 +6,19 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from layerhouse.warehouse import FileSystem
+from layerhouse.warehouse import FileSystem, shared_warehouse_dir
 
 
 def staging_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder for intermediate tables: under ``spark.checkpoint.dir`` (a shared
-    folder on a cluster), or under the warehouse directory when none is set."""
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.sql.warehouse.dir")
-    return f"{base.rstrip('/')}/layerhouse-{purpose}-{uuid.uuid4().hex[:12]}"
+    folder on a cluster), or under the warehouse directory when none is set.
+
+    The folder is deleted when the session's JVM ends.
+    """
+    base = spark.sparkContext.getCheckpointDir() or shared_warehouse_dir(spark)
+    folder = f"{base.rstrip('/')}/layerhouse-{purpose}-{uuid.uuid4().hex[:12]}"
+    FileSystem(spark, folder).delete_at_exit(folder)
+    return folder
 
 
 def computed_once(df: DataFrame, metrics: list[Column] | None = None, purpose: str = "staged"):
@@ -30,9 +35,9 @@ def computed_once(df: DataFrame, metrics: list[Column] | None = None, purpose: s
     path = staging_folder(spark, purpose)
     if metrics:
         obs = Observation(f"{purpose}_{uuid.uuid4().hex[:8]}")
-        df.observe(obs, *metrics).write.parquet(path)
+        df.observe(obs, *metrics).write.mode("append").parquet(path)
         return spark.read.schema(df.schema).parquet(path), obs.get
-    df.write.parquet(path)
+    df.write.mode("append").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -63,7 +68,7 @@ class RoundTables:
         """Write ``df`` as the next table and return it read back from its files."""
         path = f"{self.root}/{self._count:06d}"
         self._count += 1
-        df.write.parquet(path)
+        df.write.mode("append").parquet(path)
         self._written.append(path)
         return self.spark.read.schema(df.schema).parquet(path)
 

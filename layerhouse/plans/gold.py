@@ -42,10 +42,10 @@ FACT_COLUMNS = [
 
 @dataclass(frozen=True)
 class Dimension:
-    """A numbered dimension and its row count (known from numbering)."""
+    """A dimension and its row count, if known from numbering."""
 
     df: DataFrame
-    rows: int
+    rows: int | None
 
 
 def customer_rows(silver: Silver) -> DataFrame:
@@ -115,6 +115,19 @@ def dim_products_history(silver: Silver, **key_options) -> Dimension:
     return Dimension(df, rows)
 
 
+def unnumbered(silver: Silver) -> Gold:
+    """Both dimensions with a key of 1 in every row, for reports that need only their attributes.
+
+    Joins keep and multiply rows as with the numbered dimensions, and nothing is sorted or written.
+    """
+    one = F.lit(1).cast("long")
+    return Gold(
+        Dimension(customer_rows(silver).withColumn("customer_key", one), None),
+        Dimension(product_rows(silver).withColumn("product_key", one), None),
+        silver,
+    )
+
+
 @dataclass(frozen=True)
 class Gold:
     dim_customers: Dimension
@@ -158,11 +171,11 @@ def build_star(
     dp, dc = gold.dim_products, gold.dim_customers
     s = left_lookup(
         s, dp.df, "sls_prd_key", "product_number", ["product_key", *product_attrs],
-        lookup_rows=dp.rows, **join_options,
+        **join_options,
     )
     s = left_lookup(
         s, dc.df, "sls_cust_id", "customer_id", ["customer_key", *customer_attrs],
-        lookup_rows=dc.rows, **join_options,
+        **join_options,
     )
     return s.select(*FACT_COLUMNS, *product_attrs, *customer_attrs, *extra_sales_cols)
 

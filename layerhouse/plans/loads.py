@@ -19,7 +19,7 @@ from layerhouse.plans import gold as G
 from layerhouse.plans.silver import DEFAULT_AS_OF, DEFAULT_LOAD_TS, Silver, build_silver
 from layerhouse.sources.extract import delivery_status, parse_lines, typed_rows
 from layerhouse.sources.tables import BRONZE_TABLES, FEED_FILES, Bronze, read_bronze, read_table
-from layerhouse.warehouse import LoadFailed, Warehouse, new_load_id, run_folder
+from layerhouse.warehouse import LoadFailed, LoadResult, Warehouse, new_load_id, run_folder
 
 EXTRACT_LINES = "extract_lines"
 BRONZE = "bronze"
@@ -146,12 +146,18 @@ def failed_load_keeps_data(spark: SparkSession, folder: str, root: str | None =
 
 
 def write_silver(
-    wh: Warehouse, bronze_tables: dict[str, DataFrame], as_of: dt.date, load_ts: dt.datetime
-) -> dict[str, int]:
-    """Build and publish the six silver tables of one load (one load stamp for all)."""
+    wh: Warehouse, bronze_tables: dict[str, DataFrame], as_of: dt.date, load_ts: dt.datetime, publish: bool = True
+) -> LoadResult:
+    """Build and publish the six silver tables of one load (one load stamp for all).
+
+    Gold views that this session holds over the warehouse move to the new load.
+    """
     silver = build_silver(Bronze.from_tables(bronze_tables), as_of, load_ts).by_name()
     info = {"as_of": as_of.isoformat(), "load_ts": load_ts.isoformat(sep=" ")}
-    return wh.load(SILVER, {t: silver[t] for t in BRONZE_TABLES}, info=info).rows
+    result = wh.load(SILVER, {t: silver[t] for t in BRONZE_TABLES}, info=info, publish=publish)
+    if publish:
+        follow_gold_views(wh)
+    return result
 
 
 LOAD_SILVER_SCHEMA = T.StructType([
@@ -172,7 +178,7 @@ def load_silver(
     wh = _warehouse(spark, root, "silver")
     bronze = read_bronze(spark, folder).by_name()
     rows_in = {t: df.count() for t, df in bronze.items()}
-    rows_out = write_silver(wh, bronze, as_of, load_ts)
+    rows_out = write_silver(wh, bronze, as_of, load_ts).rows
     return spark.createDataFrame([(t, rows_in[t], rows_out[t]) for t in BRONZE_TABLES], LOAD_SILVER_SCHEMA)
 
 
@@ -182,7 +188,7 @@ def published_silver(wh: Warehouse, load_id: str | None = None) -> Silver:
     return Silver.from_tables({t: wh.read(SILVER, t, load_id) for t in BRONZE_TABLES})
 
 
-def write_gold(wh: Warehouse, silver_load: str | None = None) -> dict[str, int]:
+def write_gold(wh: Warehouse, silver_load: str | None = None, publish: bool = True) -> LoadResult:
     """Materialize both dimensions and the fact from one published silver load.
 
     The fact is built from the dimensions just staged in the same gold load
@@ -202,7 +208,7 @@ def write_gold(wh: Warehouse, silver_load: str | None = None) -> dict[str, int]:
         "dim_products": lambda: G.dim_products(silver).df.select(*G.DIM_PRODUCT_COLUMNS),
         "fact_sales": lambda: G.fact_sales(G.Gold(staged("dim_customers"), staged("dim_products"), silver)),
     }
-    return wh.load(GOLD, tables, load_id=load_id, info={"silver_load": silver_load}).rows
+    return wh.load(GOLD, tables, load_id=load_id, info={"silver_load": silver_load}, publish=publish)
 
 
 REFRESH_SCHEMA = T.StructType([
@@ -219,38 +225,42 @@ def refresh_warehouse(
     as_of: dt.date = DEFAULT_AS_OF,
     load_ts: dt.datetime = DEFAULT_LOAD_TS,
 ) -> DataFrame:
-    """Bronze tables -> published silver load -> materialized gold star from that same load."""
+    """Bronze tables -> silver -> materialized gold star from that same silver load.
+
+    Both layers are staged first and published together at the end, so a
+    failure at any step leaves the previous warehouse as it was.
+    """
     wh = _warehouse(spark, root, "refresh")
-    silver_rows = write_silver(wh, read_bronze(spark, folder).by_name(), as_of, load_ts)
-    gold_rows = write_gold(wh, wh.current_load(SILVER))
-    rows = [(SILVER, t, silver_rows[t]) for t in BRONZE_TABLES]
-    rows += [(GOLD, t, gold_rows[t]) for t in ("dim_customers", "dim_products", "fact_sales")]
+    silver = write_silver(wh, read_bronze(spark, folder).by_name(), as_of, load_ts, publish=False)
+    gold = write_gold(wh, silver.load_id, publish=False)
+    wh.publish(silver, gold)
+    follow_gold_views(wh)
+    rows = [(SILVER, t, silver.rows[t]) for t in BRONZE_TABLES]
+    rows += [(GOLD, t, gold.rows[t]) for t in ("dim_customers", "dim_products", "fact_sales")]
     return spark.createDataFrame(rows, REFRESH_SCHEMA)
 
 
+VIEWS_ROOT = "layerhouse.gold.views.root"
+
+
 def publish_gold_views(spark: SparkSession, wh: Warehouse) -> None:
     """(Re)create the SQL views dim_customers, dim_products and fact_sales over the newest silver load.
 
-    The dimension views carry the numbered plans (their range cut points are
-    fixed when the view is created); the fact view is SQL over the silver
-    sales view and the two dimension views, so it follows them.
+    All three come from one numbering, whose range cut points are fixed when
+    the views are created. Later loads of this warehouse in the same session
+    move the views along (:func:`follow_gold_views`).
     """
-    silver = published_silver(wh)
-    for table, df in silver.by_name().items():
-        df.createOrReplaceTempView(f"silver_{table}")
-    G.dim_customers(silver).df.select(*G.DIM_CUSTOMER_COLUMNS).createOrReplaceTempView("dim_customers")
-    G.dim_products(silver).df.select(*G.DIM_PRODUCT_COLUMNS).createOrReplaceTempView("dim_products")
-    spark.sql(FACT_SALES_VIEW_SQL)
+    gold = G.build_gold(published_silver(wh))
+    gold.dim_customers.df.select(*G.DIM_CUSTOMER_COLUMNS).createOrReplaceTempView("dim_customers")
+    gold.dim_products.df.select(*G.DIM_PRODUCT_COLUMNS).createOrReplaceTempView("dim_products")
+    G.fact_sales(gold).createOrReplaceTempView("fact_sales")
+    spark.conf.set(VIEWS_ROOT, wh.root)
 
 
-FACT_SALES_VIEW_SQL = """
-CREATE OR REPLACE TEMPORARY VIEW fact_sales AS
-SELECT sd.sls_ord_num AS order_number, p.product_key, c.customer_key,
-       sd.sls_order_dt AS order_date, sd.sls_ship_dt AS ship_date, sd.sls_due_dt AS due_date,
-       sd.sls_sales AS sales_amount, sd.sls_quantity AS quantity, sd.sls_price AS price
-FROM silver_crm_prd_sales_details sd
-LEFT JOIN dim_products p ON sd.sls_prd_key = p.product_number
-LEFT JOIN dim_customers c ON sd.sls_cust_id = c.customer_id"""
+def follow_gold_views(wh: Warehouse) -> None:
+    """Point the session's gold views, if they are over this warehouse, to its newest silver load."""
+    if wh.spark.conf.get(VIEWS_ROOT, "") == wh.root:
+        publish_gold_views(wh.spark, wh)
 
 
 def gold_views_sql(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -275,7 +285,9 @@ def export_partitioned(fact: DataFrame, path: str) -> None:
     share of the rows over several writers and merge small months.
     """
     out = fact.withColumn("order_year", F.year("order_date")).withColumn("order_month", F.month("order_date"))
-    out.hint("rebalance", "order_year", "order_month").write.mode("overwrite").partitionBy(
+    out.hint("rebalance", "order_year", "order_month").write.mode("overwrite").option(
+        "partitionOverwriteMode", "static"
+    ).partitionBy(
         "order_year", "order_month"
     ).parquet(path)
 

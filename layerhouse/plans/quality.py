@@ -77,12 +77,10 @@ def customer_key_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Cleansed sales lines whose product or customer is missing from the gold dimensions."""
-    gold = load_gold(spark, folder)
+    gold = load_gold(spark, folder, keyed=False)
     s = gold.silver.sales.select("sls_ord_num", "sls_prd_key", "sls_cust_id")
-    s = flag_matches(s, gold.dim_products.df, "sls_prd_key", "product_number", "__p",
-                     lookup_rows=gold.dim_products.rows)
-    s = flag_matches(s, gold.dim_customers.df, "sls_cust_id", "customer_id", "__c",
-                     lookup_rows=gold.dim_customers.rows)
+    s = flag_matches(s, gold.dim_products.df, "sls_prd_key", "product_number", "__p")
+    s = flag_matches(s, gold.dim_customers.df, "sls_cust_id", "customer_id", "__c")
     reason = (
         F.when(~F.col("__p") & ~F.col("__c"), "both").when(~F.col("__p"), "product").when(~F.col("__c"), "customer")
     )

@@ -1,18 +1,17 @@
-"""Reference SQL (DuckDB dialect) for the data-quality checks."""
+"""Reference SQL (DuckDB dialect) for the data-quality checks.
+
+The statements read the bronze tables, the published silver tables (named
+silver_customers and so on) and the published gold tables.
+"""
 
 from layerhouse.plans.gold_sql import over_gold
-from layerhouse.plans.silver_sql import SILVER_CTES, sales_columns_sql
 from layerhouse.sources.tables import BRONZE_SCHEMAS, BRONZE_TABLES
 
 
-def over_silver(select: str) -> str:
-    return f"WITH {SILVER_CTES}\n{select}"
-
-
-GENDER_CONFLICTS_SQL = over_silver("""
+GENDER_CONFLICTS_SQL = """
 SELECT DISTINCT c.cst_id, c.cst_gndr AS crm_gender, d.gen AS erp_gender
 FROM silver_customers c JOIN silver_demographics d ON c.cst_key = d.cid
-WHERE c.cst_gndr <> 'n/a' AND d.gen <> 'n/a' AND c.cst_gndr <> d.gen""")
+WHERE c.cst_gndr <> 'n/a' AND d.gen <> 'n/a' AND c.cst_gndr <> d.gen"""
 
 CUSTOMER_KEY_CONFLICTS_SQL = """
 WITH r AS (SELECT DISTINCT cst_id, cst_key FROM crm_cust_info WHERE cst_id IS NOT NULL AND cst_key IS NOT NULL)
@@ -29,47 +28,29 @@ FROM (SELECT s.*,
       FROM silver_sales s) t
 WHERE NOT p OR NOT c""")
 
-DUPLICATE_ERP_MATCHES_SQL = over_silver("""
+DUPLICATE_ERP_MATCHES_SQL = """
 SELECT c.cst_id, c.cst_key, coalesce(d.n, 0) AS demographic_rows, coalesce(l.n, 0) AS location_rows,
        greatest(coalesce(d.n, 0), 1) * greatest(coalesce(l.n, 0), 1) AS dim_rows
 FROM silver_customers c
 LEFT JOIN (SELECT cid, count(*) AS n FROM silver_demographics GROUP BY cid) d ON c.cst_key = d.cid
 LEFT JOIN (SELECT cid, count(*) AS n FROM silver_locations GROUP BY cid) l ON c.cst_key = l.cid
-WHERE coalesce(d.n, 0) > 1 OR coalesce(l.n, 0) > 1""")
-
-_REPAIRS = """
-WITH x AS (
-  SELECT sls_order_dt AS raw_order, sls_ship_dt AS raw_ship, sls_due_dt AS raw_due,
-         sls_sales AS raw_sales, sls_price AS raw_price, {cols}
-  FROM crm_prd_sales_details)
-SELECT 'sls_order_dt' AS column_name, 'null_input' AS issue, count(*) FILTER (WHERE raw_order IS NULL) AS rows FROM x
-UNION ALL SELECT 'sls_order_dt', 'invalid_to_null', count(*) FILTER (WHERE raw_order IS NOT NULL AND sls_order_dt IS NULL) FROM x
-UNION ALL SELECT 'sls_ship_dt', 'null_input', count(*) FILTER (WHERE raw_ship IS NULL) FROM x
-UNION ALL SELECT 'sls_ship_dt', 'invalid_to_null', count(*) FILTER (WHERE raw_ship IS NOT NULL AND sls_ship_dt IS NULL) FROM x
-UNION ALL SELECT 'sls_due_dt', 'null_input', count(*) FILTER (WHERE raw_due IS NULL) FROM x
-UNION ALL SELECT 'sls_due_dt', 'invalid_to_null', count(*) FILTER (WHERE raw_due IS NOT NULL AND sls_due_dt IS NULL) FROM x
-UNION ALL SELECT 'sls_sales', 'changed', count(*) FILTER (WHERE raw_sales IS DISTINCT FROM sls_sales) FROM x
-UNION ALL SELECT 'sls_sales', 'null_output', count(*) FILTER (WHERE sls_sales IS NULL) FROM x
-UNION ALL SELECT 'sls_price', 'changed', count(*) FILTER (WHERE raw_price IS DISTINCT FROM sls_price) FROM x
-UNION ALL SELECT 'sls_price', 'null_output', count(*) FILTER (WHERE sls_price IS NULL) FROM x"""
-
-SALES_REPAIR_REPORT_SQL = _REPAIRS.replace("{cols}", sales_columns_sql())
-
-PRODUCT_VERSION_ANOMALIES_SQL = over_silver("""
+WHERE coalesce(d.n, 0) > 1 OR coalesce(l.n, 0) > 1"""
+
+PRODUCT_VERSION_ANOMALIES_SQL = """
 SELECT prd_key, count(*) AS versions, count(DISTINCT cat_id) AS prefixes,
        count(*) FILTER (WHERE prd_end_dt IS NULL) AS open_versions,
        count(*) FILTER (WHERE prd_start_dt IS NULL) AS null_starts,
        count(*) FILTER (WHERE prd_end_dt < prd_start_dt) AS inverted
 FROM silver_products WHERE prd_key IS NOT NULL GROUP BY prd_key
 HAVING count(*) FILTER (WHERE prd_end_dt IS NULL) > 1 OR count(*) FILTER (WHERE prd_start_dt IS NULL) > 0
-    OR count(*) FILTER (WHERE prd_end_dt < prd_start_dt) > 0""")
+    OR count(*) FILTER (WHERE prd_end_dt < prd_start_dt) > 0"""
 
-UNMATCHED_ERP_IDS_SQL = over_silver("""
+UNMATCHED_ERP_IDS_SQL = """
 SELECT 'demographics' AS source, cid, count(*) AS rows FROM silver_demographics d
 WHERE NOT EXISTS (SELECT 1 FROM silver_customers c WHERE c.cst_key = d.cid) GROUP BY cid
 UNION ALL
 SELECT 'locations', cid, count(*) FROM silver_locations l
-WHERE NOT EXISTS (SELECT 1 FROM silver_customers c WHERE c.cst_key = l.cid) GROUP BY cid""")
+WHERE NOT EXISTS (SELECT 1 FROM silver_customers c WHERE c.cst_key = l.cid) GROUP BY cid"""
 
 _SILVER_OF = {
     "crm_cust_info": "silver_customers", "crm_prd_info": "silver_products",
@@ -86,7 +67,7 @@ FROM (SELECT (SELECT count(*) FROM {table}) AS b, (SELECT count(*) FROM {_SILVER
              CAST({null_key} AS BIGINT) AS n, (SELECT count(*) FROM (SELECT DISTINCT * FROM {table}) x) AS d) t"""
 
 
-LAYER_ROW_RECONCILIATION_SQL = over_silver("\nUNION ALL\n".join(_reconcile(t) for t in BRONZE_TABLES))
+LAYER_ROW_RECONCILIATION_SQL = "\nUNION ALL\n".join(_reconcile(t) for t in BRONZE_TABLES)
 
 
 def _profile(table: str) -> str:
@@ -123,18 +104,18 @@ WINDOW w AS (PARTITION BY cst_id ORDER BY cst_create_date ASC NULLS LAST, cst_ke
              cst_firstname ASC NULLS LAST, cst_lastname ASC NULLS LAST, cst_marital_status ASC NULLS LAST,
              cst_gndr ASC NULLS LAST)"""
 
-PRODUCT_COST_HISTORY_SQL = over_silver("""
+PRODUCT_COST_HISTORY_SQL = """
 SELECT prd_key, prd_id, prd_start_dt, prd_cost, lag(prd_cost) OVER w AS previous_cost,
        prd_cost - lag(prd_cost) OVER w AS cost_change
 FROM silver_products WHERE prd_key IS NOT NULL
 WINDOW w AS (PARTITION BY prd_key ORDER BY prd_start_dt ASC NULLS LAST, prd_id ASC NULLS LAST,
              cat_id ASC NULLS LAST, prd_nm ASC NULLS LAST, prd_cost ASC NULLS LAST, prd_line ASC NULLS LAST,
-             prd_end_dt ASC NULLS LAST)""")
+             prd_end_dt ASC NULLS LAST)"""
 
-SALES_AT_PRODUCT_VERSION_SQL = over_silver("""
+SALES_AT_PRODUCT_VERSION_SQL = """
 SELECT s.sls_ord_num, s.sls_prd_key, s.sls_cust_id, s.sls_order_dt, s.sls_sales, s.sls_quantity,
        p.prd_id, p.cat_id, p.prd_cost
 FROM silver_sales s
 LEFT JOIN silver_products p
   ON p.prd_key = s.sls_prd_key AND p.prd_start_dt <= s.sls_order_dt
- AND (p.prd_end_dt IS NULL OR p.prd_end_dt >= s.sls_order_dt)""")
+ AND (p.prd_end_dt IS NULL OR p.prd_end_dt >= s.sls_order_dt)"""

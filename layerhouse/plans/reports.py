@@ -19,7 +19,7 @@ from layerhouse.operators.joins import left_lookup
 from layerhouse.operators.keys import rank_values
 from layerhouse.operators.ordering import Order
 from layerhouse.operators.staging import computed_once
-from layerhouse.plans.gold import FACT_COLUMNS, Gold, build_gold, build_star
+from layerhouse.plans.gold import FACT_COLUMNS, Gold, build_gold, build_star, unnumbered
 from layerhouse.plans.silver import DEFAULT_AS_OF, DEFAULT_LOAD_TS, build_silver
 from layerhouse.sources.tables import read_bronze
 
@@ -29,9 +29,14 @@ def load_gold(
     folder: str,
     as_of: dt.date = DEFAULT_AS_OF,
     load_ts: dt.datetime = DEFAULT_LOAD_TS,
+    keyed: bool = True,
 ) -> Gold:
-    """Silver and gold (as lazy DataFrames) from the bronze tables in ``folder``."""
-    return build_gold(build_silver(read_bronze(spark, folder), as_of, load_ts))
+    """Silver and gold (as lazy DataFrames) from the bronze tables in ``folder``.
+
+    Without ``keyed``, the dimensions are not numbered; see :func:`~layerhouse.plans.gold.unnumbered`.
+    """
+    silver = build_silver(read_bronze(spark, folder), as_of, load_ts)
+    return build_gold(silver) if keyed else unnumbered(silver)
 
 
 def star(
@@ -40,9 +45,10 @@ def star(
     customer_attrs: tuple[str, ...] = (),
     product_attrs: tuple[str, ...] = (),
     as_of: dt.date = DEFAULT_AS_OF,
+    keyed: bool = True,
 ) -> DataFrame:
-    """Fact rows with the requested customer and product attributes."""
-    return build_star(load_gold(spark, folder, as_of), customer_attrs, product_attrs)
+    """Fact rows with the requested customer and product attributes; pass ``keyed=False`` if no surrogate key is read."""
+    return build_star(load_gold(spark, folder, as_of, keyed=keyed), customer_attrs, product_attrs)
 
 
 def revenue_sum(c: str = "sales_amount") -> Column:
@@ -66,7 +72,7 @@ def revenue_by_country_category(spark: SparkSession, folder: str) -> DataFrame:
     category, no product match) are groups of their own; multiplied fact rows
     count each time.
     """
-    s = star(spark, folder, customer_attrs=("country",), product_attrs=("category",))
+    s = star(spark, folder, customer_attrs=("country",), product_attrs=("category",), keyed=False)
     return s.groupBy("country", "category").agg(
         revenue_sum().alias("revenue"),
         F.count(F.lit(1)).alias("lines"),
@@ -76,7 +82,7 @@ def revenue_by_country_category(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_share_of_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per (category, subcategory) and its share of all revenue."""
-    s = star(spark, folder, product_attrs=("category", "subcategory"))
+    s = star(spark, folder, product_attrs=("category", "subcategory"), keyed=False)
     # One row per subcategory, read twice (rows and total): written once so the fact is read once.
     per = computed_once(s.groupBy("category", "subcategory").agg(revenue_or_zero().alias("revenue")))
     total = per.agg(F.sum("revenue")).scalar()
@@ -88,7 +94,7 @@ def category_share_of_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def customers_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Customer dimension rows and distinct customers per country (NULL: no location row)."""
-    dim = load_gold(spark, folder).dim_customers.df
+    dim = load_gold(spark, folder, keyed=False).dim_customers.df
     return dim.groupBy("country").agg(
         F.count(F.lit(1)).alias("customer_rows"), F.countDistinct("customer_id").alias("customers")
     )
@@ -107,7 +113,7 @@ def monthly_sales_by_product_line(spark: SparkSession, folder: str) -> DataFrame
 
 def yearly_revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly revenue per category and its share of that year's revenue."""
-    s = star(spark, folder, product_attrs=("category",)).where(F.col("order_date").isNotNull())
+    s = star(spark, folder, product_attrs=("category",), keyed=False).where(F.col("order_date").isNotNull())
     per = s.groupBy(F.year("order_date").alias("year"), "category").agg(revenue_sum().alias("revenue"))
     # One row per (year, category): the per-year window is bounded by the category count.
     year_total = F.sum("revenue").over(Window.partitionBy("year"))
@@ -120,7 +126,7 @@ def yearly_revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Detail rows per (country, category), subtotals per country and a grand total."""
-    s = star(spark, folder, customer_attrs=("country",), product_attrs=("category",))
+    s = star(spark, folder, customer_attrs=("country",), product_attrs=("category",), keyed=False)
     r = s.rollup("country", "category").agg(
         revenue_sum().alias("revenue"),
         F.count(F.lit(1)).alias("lines"),
@@ -228,7 +234,7 @@ def sales_by_gender_marital(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_lead_times(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly mean days to ship and to due date, and lines shipped after their due date."""
-    s = star(spark, folder).where(F.col("order_date").isNotNull())
+    s = star(spark, folder, keyed=False).where(F.col("order_date").isNotNull())
     late = F.col("ship_date") > F.col("due_date")
     return s.groupBy(month_start("order_date").alias("month")).agg(
         F.count(F.lit(1)).alias("lines"),
@@ -252,7 +258,7 @@ def order_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def running_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly revenue and its running total from the first month of sales."""
-    s = star(spark, folder).where(F.col("order_date").isNotNull())
+    s = star(spark, folder, keyed=False).where(F.col("order_date").isNotNull())
     per = s.groupBy(month_start("order_date").alias("month")).agg(revenue_or_zero().alias("revenue"))
     # One row per calendar month: the ordered window is bounded by the months of history.
     w = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -320,7 +326,7 @@ def repeat_purchase_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_margin_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, cost of goods (quantity x current cost) and margin per category."""
-    s = star(spark, folder, product_attrs=("category", "cost"))
+    s = star(spark, folder, product_attrs=("category", "cost"), keyed=False)
     cogs = F.col("quantity").cast("long") * F.col("cost").cast("long")
     out = s.groupBy("category").agg(
         revenue_or_zero().alias("revenue"),
@@ -429,7 +435,7 @@ def approx_amount_quantiles(spark: SparkSession, folder: str, accuracy: int = 10
     ``percentile_approx`` keeps a mergeable sketch per group on the map side;
     its rank error is at most ``1 / accuracy`` of the group's count.
     """
-    s = star(spark, folder, product_attrs=("category",)).where(F.col("sales_amount").isNotNull())
+    s = star(spark, folder, product_attrs=("category",), keyed=False).where(F.col("sales_amount").isNotNull())
     q = s.groupBy("category").agg(
         F.count(F.lit(1)).alias("amounts"),
         F.percentile_approx("sales_amount", [0.5, 0.9, 0.99], accuracy).alias("__q"),

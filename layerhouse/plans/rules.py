@@ -152,4 +152,4 @@ def lookup_key(spark: SparkSession, folder: str) -> DataFrame:
     silver = S.build_silver(read_bronze(spark, folder))
     dim = dim_products(silver)
     sales = silver.sales.select("sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_sales")
-    return joins.lookup_key(sales, dim.df, ("sls_prd_key", "product_number"), "product_key", lookup_rows=dim.rows)
+    return joins.lookup_key(sales, dim.df, ("sls_prd_key", "product_number"), "product_key")

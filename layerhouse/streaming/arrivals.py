@@ -70,8 +70,11 @@ class Snapshots:
     def __init__(self, wh: Warehouse, name: str):
         self.wh, self.name = wh, name
 
-    def current(self) -> DataFrame | None:
-        return self.wh.read(STATE, self.name) if self.wh.current_load(STATE) else None
+    def before(self, epoch: int) -> DataFrame | None:
+        """The newest snapshot of an earlier micro-batch; a replayed batch never sees its own."""
+        names = self.wh.fs.list_names(f"{self.wh.root}/{STATE}/_commits")
+        earlier = [n[:-5] for n in names if n.endswith(f"-{self.name}.json") and n < f"{epoch:012d}"]
+        return self.wh.read(STATE, self.name, max(earlier)) if earlier else None
 
     def publish(self, epoch: int, df: DataFrame) -> None:
         load_id = f"{epoch:012d}-{self.name}"
@@ -177,7 +180,8 @@ def stream_customer_totals(spark: SparkSession, source_dir: str, root: str | Non
     )
 
     _run(totals.writeStream.outputMode("update").foreachBatch(table.upsert), f"{wh.root}/_checkpoint")
-    return table.read()
+    final = table.read()
+    return spark.createDataFrame([], totals.schema) if final is None else final
 
 
 def stream_hourly_revenue(
@@ -204,7 +208,10 @@ def stream_hourly_revenue(
     )
 
     _run(windows.writeStream.outputMode("update").foreachBatch(table.upsert), f"{wh.root}/_checkpoint")
-    return table.read().select(
+    final = table.read()
+    if final is None:
+        return spark.createDataFrame([], windows.schema)
+    return final.select(
         F.col("window_start").cast("timestamp_ntz").alias("window_start"), "op", "messages", "amount"
     )
 
@@ -255,7 +262,7 @@ def stream_dedupe_arrivals(
         # a very large group of identical messages is split across tasks.
         ordered = with_neighbors(batch, group, [Order("arrival_id")], {
             "__prev": ("received_at", PREVIOUS), "__prev_id": ("arrival_id", PREVIOUS)})
-        state = snaps.current()
+        state = snaps.before(epoch)
         if state is not None:
             # Only each group's first message of the batch looks back into the state.
             seen = state.select(*[F.col(c).alias(f"__s_{c}") for c in group], F.col("last_seen"))

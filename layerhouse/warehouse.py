@@ -90,6 +90,11 @@ class FileSystem:
         finally:
             stream.close()
 
+    def delete_at_exit(self, path: str) -> None:
+        """Delete a folder made by this session when the session's JVM ends."""
+        self._fs.mkdirs(self._path(path))
+        self._fs.deleteOnExit(self._path(path))
+
     def delete(self, path: str) -> None:
         self._fs.delete(self._path(path), True)
 
@@ -97,6 +102,8 @@ class FileSystem:
 @dataclass
 class LoadResult:
     load_id: str
+    layer: str = ""
+    marker: dict = field(default_factory=dict)
     rows: dict[str, int] = field(default_factory=dict)
     seconds: dict[str, float] = field(default_factory=dict)
 
@@ -124,10 +131,13 @@ class Warehouse:
         return json.loads(self.fs.read_text(f"{self._layer(layer)}/_commits/{load_id}.json"))
 
     def read(self, layer: str, table: str, load_id: str | None = None) -> DataFrame:
-        """A table of the newest published load (or of ``load_id``)."""
+        """A table of the newest published load (or of ``load_id``), which may have kept it from an earlier one."""
+        published = load_id is None
         load_id = load_id or self.current_load(layer)
         if load_id is None:
             raise LookupError(f"no published load in layer {layer}")
+        if published or self.fs.exists(f"{self._layer(layer)}/_commits/{load_id}.json"):
+            load_id = self.commit_info(layer, load_id).get("kept", {}).get(table, load_id)
         return self.spark.read.parquet(self.table_path(layer, load_id, table))
 
     def tables(self, layer: str, load_id: str | None = None) -> list[str]:
@@ -140,16 +150,21 @@ class Warehouse:
         tables: dict[str, Callable[[], DataFrame] | DataFrame],
         load_id: str | None = None,
         info: dict | None = None,
+        keep_others: bool = False,
+        publish: bool = True,
     ) -> LoadResult:
         """Write every table of a new load, then publish it; on any failure publish nothing.
 
         Tables are written in order; each write counts its rows with an
         observation (no second pass over the data) and adds an audit row. A
         failure adds a failed audit row with the error text and raises
-        :class:`LoadFailed`; the previous load stays current.
+        :class:`LoadFailed`; the previous load stays current. With
+        ``keep_others``, the current load's other tables stay part of the
+        new one without being written again. Without ``publish`` the load
+        stays staged until :meth:`publish` is called with its result.
         """
         load_id = load_id or new_load_id()
-        result = LoadResult(load_id)
+        result = LoadResult(load_id, layer)
         started = time.perf_counter()
         current = None
         try:
@@ -165,18 +180,28 @@ class Warehouse:
                 result.seconds[name] = time.perf_counter() - t
                 self.audit(load_id, layer, name, "table", "written", result.rows[name], result.seconds[name])
             current = None
-            marker = {"load_id": load_id, "tables": list(tables), "rows": result.rows, **(info or {})}
-            self.fs.write_text_atomic(f"{self._layer(layer)}/_commits/{load_id}.json", json.dumps(marker))
+            kept = {}
+            if keep_others and (before := self.current_load(layer)):
+                was = self.commit_info(layer, before)
+                kept = {t: was.get("kept", {}).get(t, before) for t in was["tables"] if t not in tables}
+            result.marker = {"load_id": load_id, "tables": [*tables, *kept], "rows": result.rows, "kept": kept, **(info or {})}
+            if publish:
+                self.publish(result)
         except Exception as exc:
-            error = f"{type(exc).__name__}: {str(exc)[:2000]}"
+            error = f"{type(exc).__name__}: {exc}"
             self.audit(load_id, layer, current or "", "table" if current else "layer", "failed", None,
                        time.perf_counter() - started, error)
             self.audit(load_id, layer, "", "layer", "failed", None, time.perf_counter() - started, error)
             raise LoadFailed(f"{layer} load {load_id} failed at {current}: {error}") from exc
-        self.audit(load_id, layer, "", "layer", "published", sum(result.rows.values()),
-                   time.perf_counter() - started)
         return result
 
+    def publish(self, *results: LoadResult) -> None:
+        """Make staged loads current, one marker after the other."""
+        for r in results:
+            self.fs.write_text_atomic(f"{self._layer(r.layer)}/_commits/{r.load_id}.json", json.dumps(r.marker))
+        for r in results:
+            self.audit(r.load_id, r.layer, "", "layer", "published", sum(r.rows.values()), sum(r.seconds.values()))
+
     def audit(self, load_id: str, layer: str, table: str, scope: str, status: str,
               rows: int | None, seconds: float, error: str | None = None) -> None:
         row = (load_id, layer, table, scope, status, rows, float(seconds), error,
@@ -187,7 +212,15 @@ class Warehouse:
         return self.spark.read.schema(AUDIT_SCHEMA).parquet(f"{self.root}/_audit")
 
 
+def shared_warehouse_dir(spark: SparkSession) -> str:
+    """The session's warehouse directory; an unshared local default is refused on a cluster."""
+    base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if base.endswith("/spark-warehouse") and base.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.sql.warehouse.dir to a folder that all executors share")
+    return base
+
+
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder for one run of a job, under the session's warehouse directory."""
-    base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    base = shared_warehouse_dir(spark)
     return f"{base}/layerhouse-{purpose}-{new_load_id()}"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import math
 import os
 import tempfile
@@ -59,6 +60,32 @@ def duck(folder: str):
     return con
 
 
+SILVER_VIEWS = ("silver_customers", "silver_products", "silver_sales", "silver_demographics", "silver_locations", "silver_categories")
+
+
+@functools.cache
+def _warehouse_files(spark, name: str) -> str:
+    """Silver and gold tables of a test folder, written once as Parquet."""
+    from layerhouse.plans.gold import fact_sales
+    from layerhouse.plans.reports import load_gold
+
+    out = tempfile.mkdtemp(prefix="layerhouse-star-")
+    gold = load_gold(spark, data_dir(name))
+    tables = dict(zip(SILVER_VIEWS, gold.silver.by_name().values()))
+    tables |= {"dim_customers": gold.dim_customers.df, "dim_products": gold.dim_products.df, "fact_sales": fact_sales(gold)}
+    for table, df in tables.items():
+        df.drop("dwh_loaded_at").write.parquet(os.path.join(out, table))
+    return out
+
+
+def duck_warehouse(spark, name: str):
+    """A DuckDB connection over the bronze tables of a test folder and the silver and gold tables built from them."""
+    con, out = duck(data_dir(name)), _warehouse_files(spark, name)
+    for table in os.listdir(out):
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{os.path.join(out, table)}/*.parquet')")
+    return con
+
+
 def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):

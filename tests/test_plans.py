@@ -50,6 +50,7 @@ def test_shuffle_lookup_splits_a_hot_key_at_run_time(spark):
     from layerhouse.operators.joins import left_lookup
 
     small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -65,7 +66,7 @@ def test_shuffle_lookup_splits_a_hot_key_at_run_time(spark):
         key = F.when(F.col("id") % 3 == 0, F.lit(7)).when(F.col("id") % 5 == 0, F.lit(None)).otherwise(F.col("id") % 1000)
         base = spark.range(60000).select(key.alias("k"), "id")
         look = spark.range(1000).select(F.col("id").alias("lk"), (F.col("id") * 2).alias("v"))
-        out = left_lookup(base, look, "k", "lk", ["v"], broadcast_max_rows=0)
+        out = left_lookup(base, look, "k", "lk", ["v"])
         rows = out.collect()
         assert len(rows) == 60000
         assert all(r.v == (None if r.k is None else 2 * r.k) for r in rows)

@@ -8,21 +8,10 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
-from layerhouse.plans import builds, gold_sql, silver_sql
-from layerhouse.plans import history, quality, quality_sql, reports, rules, rules_sql
+from conftest import assert_same_rows, data_dir, duck_warehouse, rows_of_duck, rows_of_spark
+from layerhouse.plans import gold_sql, history, quality, quality_sql, reports
 
 CASES = [
-    ("silver_customers", builds.silver_customers, silver_sql.SILVER_CUSTOMERS_SQL),
-    ("silver_products", builds.silver_products, silver_sql.SILVER_PRODUCTS_SQL),
-    ("silver_sales", builds.silver_sales, silver_sql.SILVER_SALES_SQL),
-    ("silver_demographics", builds.silver_demographics, silver_sql.SILVER_DEMOGRAPHICS_SQL),
-    ("silver_locations", builds.silver_locations, silver_sql.SILVER_LOCATIONS_SQL),
-    ("silver_categories", builds.silver_categories, silver_sql.SILVER_CATEGORIES_SQL),
-    ("dim_customers", builds.dim_customers, gold_sql.DIM_CUSTOMERS_SQL),
-    ("dim_products", builds.dim_products, gold_sql.DIM_PRODUCTS_SQL),
-    ("dim_products_history", builds.dim_products_history, gold_sql.DIM_PRODUCTS_HISTORY_SQL),
-    ("fact_sales", builds.fact_sales, gold_sql.FACT_SALES_SQL),
     ("revenue_by_country_category", reports.revenue_by_country_category,
      gold_sql.REVENUE_BY_COUNTRY_CATEGORY_SQL),
     ("category_share_of_revenue", reports.category_share_of_revenue, gold_sql.CATEGORY_SHARE_OF_REVENUE_SQL),
@@ -50,7 +39,6 @@ CASES = [
     ("customer_key_conflicts", quality.customer_key_conflicts, quality_sql.CUSTOMER_KEY_CONFLICTS_SQL),
     ("orphan_sales", quality.orphan_sales, quality_sql.ORPHAN_SALES_SQL),
     ("duplicate_erp_matches", quality.duplicate_erp_matches, quality_sql.DUPLICATE_ERP_MATCHES_SQL),
-    ("sales_repair_report", quality.sales_repair_report, quality_sql.SALES_REPAIR_REPORT_SQL),
     ("product_version_anomalies", quality.product_version_anomalies, quality_sql.PRODUCT_VERSION_ANOMALIES_SQL),
     ("unmatched_erp_ids", quality.unmatched_erp_ids, quality_sql.UNMATCHED_ERP_IDS_SQL),
     ("layer_row_reconciliation", quality.layer_row_reconciliation, quality_sql.LAYER_ROW_RECONCILIATION_SQL),
@@ -58,24 +46,6 @@ CASES = [
     ("customer_history_ranges", history.customer_history_ranges, quality_sql.CUSTOMER_HISTORY_RANGES_SQL),
     ("product_cost_history", history.product_cost_history, quality_sql.PRODUCT_COST_HISTORY_SQL),
     ("sales_at_product_version", history.sales_at_product_version, quality_sql.SALES_AT_PRODUCT_VERSION_SQL),
-    ("keep_latest", rules.keep_latest, rules_sql.KEEP_LATEST_SQL),
-    ("trim_columns", rules.trim_columns, rules_sql.TRIM_COLUMNS_SQL),
-    ("decode_codes", rules.decode_codes, rules_sql.DECODE_CODES_SQL),
-    ("standardize_values", rules.standardize_values, rules_sql.STANDARDIZE_VALUES_SQL),
-    ("split_key", rules.split_key, rules_sql.SPLIT_KEY_SQL),
-    ("fill_default", rules.fill_default, rules_sql.FILL_DEFAULT_SQL),
-    ("validity_ranges", rules.validity_ranges, rules_sql.VALIDITY_RANGES_SQL),
-    ("int_to_date", rules.int_to_date, rules_sql.INT_TO_DATE_SQL),
-    ("repair_amount", rules.repair_amount, rules_sql.REPAIR_AMOUNT_SQL),
-    ("derive_price", rules.derive_price, rules_sql.DERIVE_PRICE_SQL),
-    ("strip_prefix", rules.strip_prefix, rules_sql.STRIP_PREFIX_SQL),
-    ("null_if_not_past", rules.null_if_not_past, rules_sql.NULL_IF_NOT_PAST_SQL),
-    ("remove_separator", rules.remove_separator, rules_sql.REMOVE_SEPARATOR_SQL),
-    ("first_known", rules.first_known, rules_sql.FIRST_KNOWN_SQL),
-    ("current_versions", rules.current_versions, rules_sql.CURRENT_VERSIONS_SQL),
-    ("surrogate_key", rules.surrogate_key, rules_sql.SURROGATE_KEY_SQL),
-    ("enrich", rules.enrich, rules_sql.ENRICH_SQL),
-    ("lookup_key", rules.lookup_key, rules_sql.LOOKUP_KEY_SQL),
 ]
 
 FOLDERS = ["sf0.001", "odd", "sf0.01"]
@@ -86,7 +56,7 @@ FOLDERS = ["sf0.001", "odd", "sf0.01"]
 def test_job_matches_reference_sql(spark, folder, name, job, sql):
     path = data_dir(folder)
     df = job(spark, path)
-    con = duck(path)
+    con = duck_warehouse(spark, folder)
     want = rows_of_duck(con, sql)
     expected_cols = [d[0] for d in con.execute(f"SELECT * FROM ({sql}) LIMIT 0").description]
     assert df.columns == expected_cols

@@ -131,13 +131,11 @@ def test_rank_values_equals_sql_rank(spark):
     assert dict(ranks.collect()) == {9: 1, 5: 3, 3: 4, 1: 7}
 
 
-@pytest.mark.parametrize("broadcast_max_rows,hot_key_rows,adaptive", [
-    (1_000_000, 1_000_000, None), (0, 3, False), (0, 3, True)])
-def test_left_lookup_keeps_rows_and_multiplies_matches(spark, broadcast_max_rows, hot_key_rows, adaptive):
+@pytest.mark.parametrize("hot_key_rows,adaptive", [(1_000_000, None), (3, False), (3, True)])
+def test_left_lookup_keeps_rows_and_multiplies_matches(spark, hot_key_rows, adaptive):
     base = spark.createDataFrame([(1,), (1,), (1,), (1,), (1,), (2,), (3,), (None,)], "k INT")
     look = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "z")], "lk INT, v STRING")
-    out = left_lookup(base, look, "k", "lk", ["v"], broadcast_max_rows=broadcast_max_rows,
-                      hot_key_rows=hot_key_rows, adaptive_skew=adaptive)
+    out = left_lookup(base, look, "k", "lk", ["v"], hot_key_rows=hot_key_rows, adaptive_skew=adaptive)
     got = sorted(out.collect(), key=lambda r: (r.k is None, r.k or 0, r.v or ""))
     want = [(1, "a")] * 5 + [(1, "b")] * 5 + [(2, "c"), (3, None), (None, None)]
     assert [tuple(r) for r in got] == want
