@@ -106,11 +106,14 @@ def repair_amount(amount: Column | str, quantity: Column | str, price: Column |
     """Recompute the amount as quantity * |price| when it is missing, not positive or inconsistent.
 
     Reads raw values only. A NULL product leaves a positive amount as it is
-    (the comparison is unknown). 32-bit overflow fails under ANSI mode.
+    (the comparison is unknown). A product beyond 32 bits fails the job in
+    every session.
     """
     a, q, p = _col(amount), _col(quantity), _col(price)
-    expected = q * F.abs(p)
-    bad = a.isNull() | (a <= 0) | (a != expected)
+    product = q.cast("long") * F.abs(p.cast("long"))
+    expected = F.when(product.isNull() | product.between(-(2**31), 2**31 - 1), product.cast("int")).otherwise(
+        F.raise_error(F.lit("quantity * price is out of range")))
+    bad = a.isNull() | (a <= 0) | (a != product)
     return F.when(bad, expected).otherwise(a)
 
 

@@ -208,6 +208,9 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
             F.min(F.length("value")).alias("min_length"),
             F.max(F.length("value")).alias("max_length"),
         )
+        listed = df.sparkSession.createDataFrame(
+            [(f.name, isinstance(f.dataType, T.StringType)) for f in fields], "column_name string, is_string boolean")
+        prof = listed.join(prof.drop("is_string"), "column_name", "left").fillna(0, ["nulls", "distinct_values", "blanks"])
         s = F.col("is_string")
         parts.append(prof.select(
             F.lit(name).alias("table_name"), "column_name", total.alias("rows"),

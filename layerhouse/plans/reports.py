@@ -20,8 +20,8 @@ from layerhouse.operators.keys import rank_values
 from layerhouse.operators.ordering import Order
 from layerhouse.operators.staging import computed_once
 from layerhouse.plans.gold import FACT_COLUMNS, Gold, build_gold, build_star, unnumbered
-from layerhouse.plans.silver import DEFAULT_AS_OF, DEFAULT_LOAD_TS, build_silver
-from layerhouse.sources.tables import read_bronze
+from layerhouse.plans.silver import DEFAULT_AS_OF, DEFAULT_LOAD_TS, build_silver, cleanse_sales_columns
+from layerhouse.sources.tables import BRONZE_SCHEMAS, CRM_SALES, read_bronze, read_table
 
 
 def load_gold(
@@ -469,14 +469,16 @@ def stratified_sales_sample(
 ) -> DataFrame:
     """A repeatable Bernoulli sample of fact lines, drawn independently within every country.
 
-    Each sales line gets a uniform draw from ``rand(seed)`` where it is read
-    (file splits are fixed, so the draw is repeatable); a fact row keeps the
-    line's draw mixed with its two surrogate keys, so every fact row, copies
-    and multiplied rows included, is kept or dropped on its own.
+    Each sales line gets a draw hashed from its file, its row in that file and
+    the seed, so the draw does not depend on how files are split; a fact row
+    keeps the line's draw mixed with its two surrogate keys, so every fact row,
+    copies and multiplied rows included, is kept or dropped on its own.
     """
     gold = load_gold(spark, folder)
-    sales = gold.silver.sales.withColumn("__u", F.rand(seed))
-    gold = replace(gold, silver=replace(gold.silver, sales=sales))
+    line = F.xxhash64("_metadata.file_name", "_metadata.row_index", F.lit(seed)).alias("__u")
+    sales = read_table(spark, folder, CRM_SALES).select("*", line).select(
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in BRONZE_SCHEMAS[CRM_SALES].fields], "__u")
+    gold = replace(gold, silver=replace(gold.silver, sales=sales.select(*cleanse_sales_columns(), "__u")))
     s = build_star(gold, customer_attrs=("country",), extra_sales_cols=("__u",))
     mixed = F.xxhash64(F.col("__u"), F.col("product_key"), F.col("customer_key"), F.lit(seed))
     draw = F.pmod(mixed, F.lit(1 << 30)) / F.lit(float(1 << 30))
