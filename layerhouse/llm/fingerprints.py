@@ -20,7 +20,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layerhouse.llm.textbytes import U64, shingles_of, text_slices, words_of
+from layerhouse.llm.textbytes import U64, mixed, shingles_of, text_slices, words_of
 
 BINS = 512
 BITS = 4
@@ -52,7 +52,8 @@ def bins_of(column: pa.Array, words: int = 5) -> np.ndarray:
             hit = filled[row, take]
             least[row[hit], at[hit]] = least[row[hit], take[hit]]
             row, at = row[~hit], at[~hit]
-        low = (least & U64(2**BITS - 1)).astype(np.uint8)
+        # Mixed with the bin's number, so that one hash in many bins agrees with another by chance in each bin anew.
+        low = (mixed(least + np.arange(1, BINS + 1, dtype=U64)) & U64(2**BITS - 1)).astype(np.uint8)
         low[~filled.any(axis=1)] = 2**BITS
         rows.append(low)
     return np.concatenate(rows)
