@@ -71,7 +71,10 @@ def anchored(texts: TextSlice, docs: np.ndarray, marks: np.ndarray, length: int)
 
 
 def merged(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sort entries into one array: (entries that stay, repeats of earlier ones, entries to look at window by window)."""
+    """Sort entries into one array: (entries that stay, repeats of earlier ones, entries to look at window by window).
+
+    An entry that comes again from the same place of the same document, as rows repeated whole send it, counts once.
+    """
     if not len(entries):
         return entries, entries, entries
     entries = entries[np.argsort(entries["key"])]
@@ -80,6 +83,8 @@ def merged(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     where = np.flatnonzero(shared)
     group = entries[where]
     group = group[np.lexsort([group[c] for c in ("at", "mark", "doc", "around", "key")])]
+    again = np.all([group[c][1:] == group[c][:-1] for c in ("key", "around", "doc", "mark", "at")], axis=0)
+    group = group[np.concatenate([[True], ~again])] if len(group) else group
     same_key = group["key"][1:] == group["key"][:-1]
     repeat = np.concatenate([[False], same_key & (group["around"][1:] == group["around"][:-1])]) if len(group) else np.zeros(0, bool)
     repeats, group = group[repeat], group[~repeat]
