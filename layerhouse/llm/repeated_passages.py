@@ -28,7 +28,7 @@ from layerhouse.llm.textbytes import U64, TextSlice, mixed, powers, running_sums
 from layerhouse.operators.staging import computed_once
 
 GRAM = 24
-_ENTRY = np.dtype([("key", "u8"), ("around", "u4"), ("doc", "i8"), ("mark", "i8"), ("at", "i4"), ("more", "i4"), ("asked", "?")])
+_ENTRY = np.dtype([("key", "u8"), ("around", "u8"), ("doc", "i8"), ("mark", "i8"), ("at", "i4"), ("more", "i4"), ("asked", "?")])
 _PLACE = U64((1 << 24) - 1)
 _PACKED = "range int, " + ", ".join(f"{name} binary" for name in _ENTRY.names)
 _FOUND = "doc long, mark long, at int, more int, key long, repeat boolean"
@@ -63,8 +63,7 @@ def anchored(texts: TextSlice, docs: np.ndarray, marks: np.ndarray, length: int)
     at, last, anchors = starts[first], starts[np.append(first[1:], len(starts)) - 1], anchors[first]
     out = np.zeros(len(at), _ENTRY)
     out["key"], out["more"] = grams[anchors], last - at
-    around = mixed((sums[last + length] - sums[at]) * inverse[at] + mixed((anchors - at).astype(U64) + U64(1)))
-    out["around"] = (around >> U64(32)).astype(np.uint32)
+    out["around"] = mixed((sums[last + length] - sums[at]) * inverse[at] + mixed((anchors - at).astype(U64) + U64(1)))
     row = row[at]
     out["doc"], out["mark"], out["at"] = docs[row], marks[row], at - bounds[row]
     return out
