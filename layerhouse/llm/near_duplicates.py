@@ -33,11 +33,19 @@ from layerhouse.llm.textbytes import U64, list_array, mixed, odd_constants, row_
 from layerhouse.operators.staging import computed_once, staging_folder
 
 COORDINATES = 32
-#: Of 32 coordinates, a pair of similarity 0.85 agrees on fewer than 16 about once in a million.
-LEAST_MATCHES = 16
 _COORDINATE_CODES = odd_constants(3, COORDINATES)
 
 
+def least_matches(percent: int) -> int:
+    """Coordinates that a pair of this similarity agrees on, but for one pair in a million (16 of 32 at 85 percent)."""
+    alike, fewer = percent / 100, 0.0
+    for n in range(COORDINATES):
+        fewer += math.comb(COORDINATES, n) * alike**n * (1 - alike) ** (COORDINATES - n)
+        if fewer > 1e-6:
+            return max(1, n)
+    return COORDINATES
+
+
 def _distinct_per_row(hashes: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
     return [np.unique(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
 
@@ -103,6 +111,7 @@ def similar_links(texts: DataFrame, percent: int = 85, words: int = 5, crowd: in
     through leaders instead of pairs.
     """
     spark = texts.sparkSession
+    least = least_matches(percent)
     folder = staging_folder(spark, "near-duplicates")
     texts = texts.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = computed_once(texts.mapInArrow(
@@ -116,13 +125,13 @@ def similar_links(texts: DataFrame, percent: int = 85, words: int = 5, crowd: in
     coordinates = sets.select("id", F.lit(COORDINATES).alias("n_keys"), F.posexplode("signature").alias("k", "v")).select(
         "id", "n_keys", (F.shiftleft(F.col("k").cast("long"), 32) + F.col("v")).alias("key"))
     met = computed_once(
-        _rarest(coordinates, "key", F.lit(COORDINATES - LEAST_MATCHES + 1)).select("id", "key").join(sets.select("id", "signature"), "id"),
+        _rarest(coordinates, "key", F.lit(COORDINATES - least + 1)).select("id", "key").join(sets.select("id", "signature"), "id"),
         purpose="postings")
     holders = met.groupBy("key").agg(F.count(F.lit(1)).alias("holders"))
     few = met.join(holders.where(F.col("holders").between(2, crowd)), "key")
     pairs = _pairs_within(few.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("id", "signature"))).alias("members")))
     matches = F.size(F.filter(F.arrays_zip(F.col("x.signature").alias("p"), F.col("y.signature").alias("q")), lambda c: c.p == c.q))
-    pairs.where(matches >= LEAST_MATCHES).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct().write.parquet(f"{folder}/pairs/0")
+    pairs.where(matches >= least).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct().write.parquet(f"{folder}/pairs/0")
     pairs = spark.read.schema("a long, b long").parquet(f"{folder}/pairs/0")
     crowded = met.join(holders.where(F.col("holders") > crowd), "key").select("id").distinct().withColumn("crowded", F.lit(True))
 
