@@ -54,15 +54,17 @@ def secret_candidates(docs: DataFrame) -> DataFrame:
 def live_values(found: DataFrame, owner: str, repository: str, example_owners: int) -> DataFrame:
     """Values by text (``text_key``, ``live``) that few owners hold, from candidates over the whole corpus.
 
-    A value held by ``example_owners`` distinct owners or more, or by over ten
-    times as many repositories, is a copied example. A value without letters
-    or without digits is a plain number or word.
+    A value held by ``example_owners`` distinct owners or more is a copied
+    example. So is one of fewer owners that ten times as many repositories
+    hold, not counting those of the owner with most: however often one owner
+    repeats a value, it stays that owner's. A value without letters or without
+    digits is a plain number or word.
     """
     values = found.where(F.size("candidates") > 0).select(
         "text_key", F.col(owner).alias("owner"), F.col(repository).alias("repository"), F.explode("candidates.value").alias("value"))
     held = values.groupBy("value", "owner", "repository").agg(F.lit(1).alias("n")).groupBy("value", "owner").agg(F.sum("n").alias("repositories"))
-    held = held.groupBy("value").agg(F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories"))
-    live = held.where((F.col("owners") < example_owners) & (F.col("repositories") < 10 * example_owners) & F.col("value").rlike("[0-9]") & F.col("value").rlike("[A-Za-z]"))
+    held = held.groupBy("value").agg(F.count(F.lit(1)).alias("owners"), (F.sum("repositories") - F.max("repositories")).alias("elsewhere"))
+    live = held.where((F.col("owners") < example_owners) & (F.col("elsewhere") < 10 * example_owners) & F.col("value").rlike("[0-9]") & F.col("value").rlike("[A-Za-z]"))
     return values.select("text_key", "value").distinct().join(live.select("value"), "value").groupBy("text_key").agg(F.sort_array(F.collect_list("value")).alias("live"))
 
 
