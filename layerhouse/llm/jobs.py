@@ -65,6 +65,6 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's topic, its weight in the balanced mixture, and whether it was drawn."""
+    """Every document's topic, its weight in the balanced mixture, and how many copies were drawn."""
     return mixed_sources(read_table(spark, folder, "documents")).select(
-        "doc_id", "source", "lang", "topic", "n_words", "weight", "probability", "kept")
+        "doc_id", "source", "lang", "topic", "n_words", "weight", "copies", "probability", "kept")
