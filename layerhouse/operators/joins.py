@@ -32,8 +32,9 @@ RKEY = "__lookup_key"
 def _adaptive_skew_join(spark) -> bool:
     """Whether the session splits skewed shuffle-join partitions at run time."""
     conf = spark.conf
-    return (conf.get("spark.sql.adaptive.enabled", "false").lower() == "true"
-            and conf.get("spark.sql.adaptive.skewJoin.enabled", "true").lower() == "true")
+    # Without a default of its own, get() returns the session's value or Spark's default.
+    return (conf.get("spark.sql.adaptive.enabled").lower() == "true"
+            and conf.get("spark.sql.adaptive.skewJoin.enabled").lower() == "true")
 
 
 def left_lookup(

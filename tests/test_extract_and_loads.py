@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from comparing import data_dir
 from layerhouse.plans import loads
 from layerhouse.sources.extract import BadExtractLine, parse_lines, typed_rows
 from layerhouse.warehouse import LoadFailed, Warehouse

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from conftest import assert_same_rows, rows_of_spark
+from comparing import assert_same_rows, rows_of_spark
 from layerhouse.streaming.arrivals import KeyedChanges
 from layerhouse.warehouse import Warehouse
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir, rows_of_spark
+from comparing import assert_same_rows, data_dir, rows_of_spark
 from layerhouse.operators.neighbors import NEXT, PREVIOUS, with_neighbors
 from layerhouse.operators.ordering import Order, complete_order, window_order
 

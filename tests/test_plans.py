@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from conftest import data_dir
+from comparing import data_dir
 from layerhouse.plans import builds, reports
 
 FACT_FILE = "crm_prd_sales_details.parquet"

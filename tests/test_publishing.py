@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from comparing import data_dir
 from layerhouse.plans import builds, loads
 from layerhouse.sources.extract import field_value, split_fields
 from layerhouse.streaming.arrivals import Snapshots

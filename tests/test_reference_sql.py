@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck_warehouse, rows_of_duck, rows_of_spark
+from comparing import assert_same_rows, data_dir, duck_warehouse, rows_of_duck, rows_of_spark
 from layerhouse.plans import gold_sql, history, quality, quality_sql, reports
 
 CASES = [
