@@ -93,8 +93,8 @@ class Words(NamedTuple):
     ends: np.ndarray
 
 
-def words_of(texts: TextSlice) -> Words:
-    """Runs of other characters than space and tab to carriage return, A-Z lower-cased."""
+def words_of(texts: TextSlice, codes: np.ndarray = WORD_CODES) -> Words:
+    """Runs of other characters than space and tab to carriage return, by default with A-Z lower-cased."""
     data, bounds = texts.data, texts.bounds
     n = len(data)
     if not n:
@@ -106,7 +106,7 @@ def words_of(texts: TextSlice) -> Words:
     before[bounds[:-1][bounds[:-1] < n]] = True
     after[bounds[1:][bounds[1:] > 0] - 1] = True
     starts, ends = np.flatnonzero(~blank & before), np.flatnonzero(~blank & after) + 1
-    sums = running_sums(data, WORD_CODES)
+    sums = running_sums(data, codes)
     hashes = mixed((sums[ends] - sums[starts]) * powers(n + 1)[1][starts])
     return Words(hashes, np.searchsorted(starts, bounds), starts, ends)
 
