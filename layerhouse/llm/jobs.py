@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from layerhouse.llm.exact_copies import exact_copies
 from layerhouse.llm.fingerprints import fingerprints_with_edits
 from layerhouse.llm.mixing import mixed_sources
 from layerhouse.llm.near_duplicates import near_duplicate_groups
@@ -68,3 +69,8 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's topic, its weight in the balanced mixture, and how many copies were drawn."""
     return mixed_sources(read_table(spark, folder, "documents")).select(
         "doc_id", "source", "lang", "topic", "n_words", "weight", "copies", "probability", "kept")
+
+
+def document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents with equal texts, and which document of each group stays."""
+    return exact_copies(read_table(spark, folder, "documents"))
