@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from layerhouse.llm.exact_copies import exact_copies
 from layerhouse.llm.fingerprints import fingerprints_with_edits
@@ -15,6 +16,7 @@ from layerhouse.llm.quality import classify_quality
 from layerhouse.llm.repeated_passages import repeated_passages
 from layerhouse.llm.secret_scan import scan_secrets
 from layerhouse.llm.token_counts import token_counts
+from layerhouse.llm.tokenizer_alignment import aligned_texts, corpus_links
 from layerhouse.llm.toxicity import classify_toxicity
 from layerhouse.llm.vector_search import nearest_by_inner_product
 from layerhouse.sources.tables import read_table
@@ -74,3 +76,11 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with equal texts, and which document of each group stays."""
     return exact_copies(read_table(spark, folder, "documents"))
+
+
+def document_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the byte-level BPE and the sentencepiece tokens of every document correspond, with a digest of the groups."""
+    docs, tokenizers = read_table(spark, folder, "documents"), os.environ["TOKENIZER_DIR"]
+    texts = aligned_texts(docs, os.path.join(tokenizers, "byte_bpe_50k.json"), os.path.join(tokenizers, "piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return corpus_links(docs, texts.withColumn("groups_sha256", digest).drop("groups"))

@@ -25,7 +25,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from layerhouse.llm.textbytes import BLANK, U64, TextSlice, powers, running_sums, text_slices
 
 #: Unicode white space beyond ASCII, in UTF-8; it may join with white space around it.
-_WIDE_BLANKS = rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80"
+WIDE_BLANKS = rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80"
 CACHED_SEGMENTS = 1_000_000
 
 
@@ -54,7 +54,7 @@ class TokenCounter:
         if self.tokenizer.normalizer is not None or not isinstance(self.tokenizer.pre_tokenizer, ByteLevel) or self.tokenizer.pre_tokenizer.add_prefix_space:
             raise ValueError("a byte-level BPE tokenizer without a normalizer or prefix space is needed")
         added = [re.escape(t.content.encode()) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self._whole = re.compile(b"|".join([_WIDE_BLANKS, *added]))
+        self._whole = re.compile(b"|".join([WIDE_BLANKS, *added]))
         self._single = self._single_tokens()
         self._cache = dict(self._single)
 
@@ -63,7 +63,7 @@ class TokenCounter:
 
     def _single_tokens(self) -> dict[int, int]:
         """Hashes of the vocabulary strings that encode alone as one token."""
-        letters = {c: i for i, c in _byte_letters().items()}
+        letters = {c: i for i, c in byte_letters().items()}
         strings = []
         for token in self.tokenizer.get_vocab(with_added_tokens=False):
             try:
@@ -103,7 +103,7 @@ class TokenCounter:
         return counts
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The printable letter that byte-level vocabularies write for each byte."""
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     rest = [b for b in range(256) if b not in plain]
