@@ -7,9 +7,9 @@ token of the other. Corpus-wide, a pair of token ids counts once for every
 document that links it, so a distinct text adds the number of its copies.
 
 Neither tokenizer joins text across certain places (before a word, or before
-a run of spaces), so a text falls into segments that encode alone as they do
-in place, and each distinct segment is encoded once while it stays in a
-bounded cache.
+a run of spaces), so texts fall into segments that encode alone as they do in
+place. Each distinct segment is encoded once while it stays in a bounded table
+of its worker, most of them with others end to end.
 """
 
 from __future__ import annotations
@@ -27,12 +27,14 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from layerhouse.llm.textbytes import TextSlice, powers, running_sums, text_slices
+from layerhouse.llm.textbytes import BLANK, TextSlice, powers, running_sums, text_slices
 from layerhouse.llm.token_counts import WIDE_BLANKS, byte_letters, segments_of
 from layerhouse.operators.joins import left_lookup
 from layerhouse.operators.staging import computed_once
 
-CACHED_SEGMENTS = 300_000
+KNOWN_SEGMENTS = 1_000_000
+#: How many segments are encoded end to end.
+JOINED_SEGMENTS = 256
 #: Groups with more links than this are counted by distinct tokens instead of link by link.
 LARGE_GROUP = 4096
 BLANK_PIECE = "▁"
@@ -51,39 +53,76 @@ class Tokens(NamedTuple):
         return Tokens(self.ids[np.repeat(chosen, counts)], np.concatenate([[0], np.cumsum(counts * chosen)]), self.spelled)
 
 
+def _inside(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``size`` places lie in one of some spans that do not overlap."""
+    change = np.zeros(size + 1, np.int8)
+    change[starts] += 1
+    change[stops] -= 1
+    return np.cumsum(change[:-1], dtype=np.int8) == 1
+
+
 class SegmentEncoder:
     """Encodes texts segment by segment; ``spelling`` holds the bytes of every token id."""
 
     def __init__(self, encode: Callable[[list[bytes]], list[list[int]]], spelling: list[bytes]):
-        self.encode, self.spelling, self._cache = encode, spelling, {}
+        self.encode, self.spelling = encode, spelling
         self.sizes = np.array([len(s) for s in spelling])
-
-    def tokens(self, texts: TextSlice, starts: np.ndarray) -> Tokens:
+        self._forget()
+
+    def _forget(self) -> None:
+        # Known segments by ascending hash: where their ids begin in _ids, and how many they are (-1: not spelled).
+        self._known, self._begin, self._count, self._ids = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+
+    def _encoded(self, texts: list[bytes], lengths: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Token ids of texts made of segments of some lengths, and how many tokens each segment has."""
+        out = []
+        for text, parts, ids in zip(texts, lengths, self.encode(texts)):
+            if b"".join(map(self.spelling.__getitem__, ids)) == text:
+                ids = np.array(ids, np.int32)
+                out.append((ids, np.diff(np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum(parts), side="right"), prepend=0)))
+            elif len(parts) == 1:
+                out.append((np.zeros(0, np.int32), np.array([-1])))
+            else:  # one of the segments is not spelled: take them one by one
+                ends = np.cumsum(parts).tolist()
+                out += self._encoded([text[i:j] for i, j in zip([0, *ends], ends)], [parts[i:i + 1] for i in range(len(parts))])
+        return out
+
+    def _learn(self, data: np.ndarray, starts: np.ndarray, stops: np.ndarray, plain: np.ndarray, hashes: np.ndarray) -> None:
+        order = np.lexsort((starts, ~plain))
+        starts, stops, hashes, n = starts[order], stops[order], hashes[order], np.count_nonzero(plain)
+        cuts = [*range(0, n, JOINED_SEGMENTS), *range(n, len(starts) + 1)]
+        lengths = [(stops - starts)[i:j] for i, j in zip(cuts, cuts[1:])]
+        joined = data[_inside(starts[:n], stops[:n], len(data))].tobytes()
+        ends = np.concatenate([[0], np.cumsum((stops - starts)[:n])])[[c for c in cuts if c <= n]].tolist()
+        texts = [joined[i:j] for i, j in zip(ends, ends[1:])]
+        texts += [data[i:j].tobytes() for i, j in zip(starts[n:].tolist(), stops[n:].tolist())]
+        ids, counts = (np.concatenate(c) for c in zip(*self._encoded(texts, lengths)))
+        begin = len(self._ids) + np.cumsum(np.maximum(counts, 0)) - np.maximum(counts, 0)
+        order = np.argsort(hashes)
+        at = np.searchsorted(self._known, hashes[order])
+        self._known, self._begin, self._count = (
+            np.insert(old, at, new[order]) for old, new in ((self._known, hashes), (self._begin, begin), (self._count, counts)))
+        self._ids = np.concatenate([self._ids, ids])
+
+    def tokens(self, texts: TextSlice, starts: np.ndarray, plain: np.ndarray) -> Tokens:
+        """Tokens of texts cut at ``starts``; ``plain`` segments encode the same after any other plain one."""
         data, stops = texts.data, np.append(starts[1:], len(texts.data))
         sums = running_sums(data)
-        hashes = (sums[stops] - sums[starts]) * powers(len(sums))[1][starts]
-        distinct, first, at = np.unique(hashes, return_index=True, return_inverse=True)
-        distinct = distinct.tolist()
-        missing = [i for i, h in enumerate(distinct) if h not in self._cache]
-        if len(self._cache) + len(missing) > CACHED_SEGMENTS:
-            self._cache.clear()
-            missing = range(len(distinct))
-        if missing:
-            raw, where = data.tobytes(), first[missing]
-            strings = [raw[a:b] for a, b in zip(starts[where].tolist(), stops[where].tolist())]
-            for i, s, ids in zip(missing, strings, self.encode(strings)):
-                spelled = b"".join(map(self.spelling.__getitem__, ids)) == s
-                self._cache[distinct[i]] = np.array(ids, np.int32).tobytes() if spelled else None
-        found = [self._cache[h] for h in distinct]
-        bad = np.array([f is None for f in found], bool)
-        found = [f or b"" for f in found]
-        sizes = np.array([len(f) // 4 for f in found])
-        counts = sizes[at]
+        distinct, first, at = np.unique((sums[stops] - sums[starts]) * powers(len(sums))[1][starts], return_index=True, return_inverse=True)
+        near = np.searchsorted(self._known, distinct)
+        new = np.append(self._known, np.uint64(0))[near] != distinct
+        new |= near == len(self._known)
+        if len(self._known) + np.count_nonzero(new) > KNOWN_SEGMENTS:
+            self._forget()
+            new[:] = True
+        if new.any():
+            self._learn(data, starts[first[new]], stops[first[new]], plain[first[new]], distinct[new])
+        place = np.searchsorted(self._known, distinct)[at]
+        counts = np.maximum(self._count[place], 0)
         ends = np.cumsum(counts)
-        ids = np.frombuffer(b"".join(found), np.int32)[
-            np.arange(ends[-1]) + np.repeat((np.cumsum(sizes) - sizes)[at] - (ends - counts), counts)]
+        ids = self._ids[np.arange(counts.sum()) + np.repeat(self._begin[place] - (ends - counts), counts)]
         edges = np.searchsorted(starts, texts.bounds)
-        wrong = np.concatenate([[0], np.cumsum(bad[at])])[edges]
+        wrong = np.concatenate([[0], np.cumsum(self._count[place] < 0)])[edges]
         return Tokens(ids, np.concatenate([[0], ends])[edges], np.diff(wrong) == 0)
 
 
@@ -121,14 +160,17 @@ class Aligner:
     def tokens(self, texts: TextSlice) -> tuple[Tokens, Tokens]:
         data, starts = texts.data, segments_of(texts)[0]
         wide = {int(np.searchsorted(texts.bounds, m.start(), side="right")) - 1 for m in re.finditer(WIDE_BLANKS, data.tobytes())}
+        whole = np.isin(np.searchsorted(texts.bounds, starts, side="right") - 1, list(wide))
         if wide:  # white space beyond ASCII may join with what stands beside it: such texts are encoded whole
-            row = np.searchsorted(texts.bounds, starts, side="right") - 1
-            starts = starts[~np.isin(row, list(wide)) | np.isin(starts, texts.bounds)]
-        space = data == 0x20
+            kept = ~whole | np.isin(starts, texts.bounds)
+            starts, whole = starts[kept], whole[kept]
+        space, blanks = data == 0x20, np.concatenate([[0], np.cumsum(BLANK[data])])
+        words = ~whole & space[starts] & (np.diff(blanks[np.append(starts, len(data))]) == 1) & (np.diff(starts, append=len(data)) > 1)
         opens = space.copy()
         opens[1:] &= ~space[:-1]
         opens[texts.bounds[:-1]] = True
-        return self.a.tokens(texts, starts), self.b.tokens(texts, np.flatnonzero(opens))
+        opens = np.flatnonzero(opens)
+        return self.a.tokens(texts, starts, words), self.b.tokens(texts, opens, ~np.append(space, True)[opens + 1])
 
     def align(self, texts: TextSlice) -> list[pa.Array]:
         """n_a, n_b, n_groups, n_links, groups and links of every text; nothing for texts that tokens do not spell."""
