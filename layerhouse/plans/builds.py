@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from layerhouse.plans import gold as G
 from layerhouse.plans import silver as S
-from layerhouse.plans.loads import SILVER
+from layerhouse.plans.loads import SILVER, publish_silver
 from layerhouse.plans.reports import load_gold
 from layerhouse.sources.tables import (
     CRM_CUST_INFO, CRM_PRD_INFO, CRM_SALES, ERP_CUST_AZ12, ERP_LOC_A101, ERP_PX_CAT_G1V2, read_bronze, read_typed,
@@ -23,7 +23,7 @@ from layerhouse.warehouse import Warehouse, run_folder
 
 def _written(spark: SparkSession, folder: str, table: str, rule, root: str | None) -> DataFrame:
     wh = Warehouse(spark, root or run_folder(spark, table))
-    wh.load(SILVER, {table: rule(read_typed(spark, folder, table))}, keep_others=True)
+    publish_silver(wh, wh.load(SILVER, {table: rule(read_typed(spark, folder, table))}, keep_others=True, publish=False))
     return wh.read(SILVER, table)
 
 

@@ -9,22 +9,23 @@ warehouse directory, so repeated runs never collide.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from layerhouse.operators.joins import left_lookup
 from layerhouse.plans import gold as G
+from layerhouse.plans.names import BRONZE, GOLD, SILVER, create_gold_views, describe_columns, set_up_warehouse
 from layerhouse.plans.silver import DEFAULT_AS_OF, DEFAULT_LOAD_TS, Silver, build_silver
+from layerhouse.sources.csv_feed import csv_records
 from layerhouse.sources.extract import delivery_status, parse_lines, typed_rows
 from layerhouse.sources.tables import BRONZE_TABLES, FEED_FILES, Bronze, read_bronze, read_table
-from layerhouse.warehouse import LoadFailed, LoadResult, Warehouse, new_load_id, run_folder
+from layerhouse.warehouse import FileSystem, LoadFailed, LoadResult, Warehouse, new_load_id, run_folder
 
 EXTRACT_LINES = "extract_lines"
-BRONZE = "bronze"
-SILVER = "silver"
-GOLD = "gold"
 FILE_OF_TABLE = {t: f for f, t in FEED_FILES.items()}
 
 
@@ -148,18 +149,21 @@ def failed_load_keeps_data(spark: SparkSession, folder: str, root: str | None =
 def write_silver(
     wh: Warehouse, bronze_tables: dict[str, DataFrame], as_of: dt.date, load_ts: dt.datetime, publish: bool = True
 ) -> LoadResult:
-    """Build and publish the six silver tables of one load (one load stamp for all).
-
-    Gold views that this session holds over the warehouse move to the new load.
-    """
+    """Build and publish the six silver tables of one load (one load stamp for all)."""
     silver = build_silver(Bronze.from_tables(bronze_tables), as_of, load_ts).by_name()
     info = {"as_of": as_of.isoformat(), "load_ts": load_ts.isoformat(sep=" ")}
-    result = wh.load(SILVER, {t: silver[t] for t in BRONZE_TABLES}, info=info, publish=publish)
+    result = wh.load(SILVER, {t: silver[t] for t in BRONZE_TABLES}, info=info, publish=False)
     if publish:
-        follow_gold_views(wh)
+        publish_silver(wh, result)
     return result
 
 
+def publish_silver(wh: Warehouse, silver: LoadResult) -> None:
+    """Publish a staged silver load; gold tables that the warehouse has are rebuilt from it and switch with it."""
+    stale = wh.tables(GOLD)
+    wh.publish(silver, *([write_gold(wh, silver.load_id, publish=False, tables=stale)] if stale else []))
+
+
 LOAD_SILVER_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("rows_in", T.LongType()),
@@ -188,8 +192,13 @@ def published_silver(wh: Warehouse, load_id: str | None = None) -> Silver:
     return Silver.from_tables({t: wh.read(SILVER, t, load_id) for t in BRONZE_TABLES})
 
 
-def write_gold(wh: Warehouse, silver_load: str | None = None, publish: bool = True) -> LoadResult:
-    """Materialize both dimensions and the fact from one published silver load.
+GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
+
+
+def write_gold(
+    wh: Warehouse, silver_load: str | None = None, publish: bool = True, tables: Iterable[str] = GOLD_TABLES
+) -> LoadResult:
+    """Materialize both dimensions and (if among ``tables``) the fact from one silver load.
 
     The fact is built from the dimensions just staged in the same gold load
     (counting a staged Parquet table reads only file footers), so all
@@ -203,12 +212,12 @@ def write_gold(wh: Warehouse, silver_load: str | None = None, publish: bool = Tr
         df = wh.read(GOLD, name, load_id)
         return G.Dimension(df, df.count())
 
-    tables = {
+    makers = {
         "dim_customers": lambda: G.dim_customers(silver).df.select(*G.DIM_CUSTOMER_COLUMNS),
         "dim_products": lambda: G.dim_products(silver).df.select(*G.DIM_PRODUCT_COLUMNS),
         "fact_sales": lambda: G.fact_sales(G.Gold(staged("dim_customers"), staged("dim_products"), silver)),
     }
-    return wh.load(GOLD, tables, load_id=load_id, info={"silver_load": silver_load}, publish=publish)
+    return wh.load(GOLD, {t: makers[t] for t in GOLD_TABLES if t in tables}, load_id=load_id, info={"silver_load": silver_load}, publish=publish)
 
 
 REFRESH_SCHEMA = T.StructType([
@@ -234,43 +243,88 @@ def refresh_warehouse(
     silver = write_silver(wh, read_bronze(spark, folder).by_name(), as_of, load_ts, publish=False)
     gold = write_gold(wh, silver.load_id, publish=False)
     wh.publish(silver, gold)
-    follow_gold_views(wh)
     rows = [(SILVER, t, silver.rows[t]) for t in BRONZE_TABLES]
     rows += [(GOLD, t, gold.rows[t]) for t in ("dim_customers", "dim_products", "fact_sales")]
     return spark.createDataFrame(rows, REFRESH_SCHEMA)
 
 
-VIEWS_ROOT = "layerhouse.gold.views.root"
+def load_csv_folder(
+    spark: SparkSession, folder: str, root: str, as_of: dt.date = DEFAULT_AS_OF, load_ts: dt.datetime = DEFAULT_LOAD_TS
+) -> Warehouse:
+    """Load the six CSV extracts of ``folder`` through bronze and silver into gold, and publish all layers in one step.
 
+    Each extract is a file, or a folder of files, named as in ``FEED_FILES``
+    and starting with a header line; quoted fields may hold line breaks. A
+    missing extract, a bad line or any later failure raises
+    :class:`LoadFailed` and leaves the previous warehouse as it was.
+    """
+    wh = Warehouse(spark, root)
+    files = FileSystem(spark, folder)
+    missing = [file for file in FEED_FILES if not files.exists(f"{folder}/{file}")]
+    if missing:
+        raise LoadFailed(f"missing in {folder}: {', '.join(missing)}")
 
-def publish_gold_views(spark: SparkSession, wh: Warehouse) -> None:
-    """(Re)create the SQL views dim_customers, dim_products and fact_sales over the newest silver load.
+    def typed(file: str, table: str) -> DataFrame:
+        lines = csv_records(spark, f"{folder}/{file}").select(F.lit(folder).alias("delivery"), F.lit(file).alias("file"), "line_no", "line")
+        return typed_rows(parse_lines(lines), table)
+
+    bronze = wh.load(BRONZE, {t: (lambda f=f, t=t: typed(f, t)) for f, t in FEED_FILES.items()}, publish=False)
+    silver = write_silver(wh, {t: wh.read(BRONZE, t, bronze.load_id) for t in BRONZE_TABLES}, as_of, load_ts, publish=False)
+    wh.publish(bronze, silver, write_gold(wh, silver.load_id, publish=False))
+    return wh
 
-    All three come from one numbering, whose range cut points are fixed when
-    the views are created. Later loads of this warehouse in the same session
-    move the views along (:func:`follow_gold_views`).
-    """
-    gold = G.build_gold(published_silver(wh))
-    gold.dim_customers.df.select(*G.DIM_CUSTOMER_COLUMNS).createOrReplaceTempView("dim_customers")
-    gold.dim_products.df.select(*G.DIM_PRODUCT_COLUMNS).createOrReplaceTempView("dim_products")
-    G.fact_sales(gold).createOrReplaceTempView("fact_sales")
-    spark.conf.set(VIEWS_ROOT, wh.root)
 
+SALE_CUSTOMER = ["customer_id", "customer_number", "first_name", "last_name", "country", "gender", "birthdate"]
+SALE_PRODUCT = ["product_id", "product_number", "product_name", "category", "subcategory", "cost"]
 
-def follow_gold_views(wh: Warehouse) -> None:
-    """Point the session's gold views, if they are over this warehouse, to its newest silver load."""
-    if wh.spark.conf.get(VIEWS_ROOT, "") == wh.root:
-        publish_gold_views(wh.spark, wh)
+
+def sales_with_details(wh: Warehouse) -> DataFrame:
+    """The published fact with the customer and product that each row's keys point to."""
+    load_id = wh.current_load(GOLD)
+    fact, customers, products = (wh.read(GOLD, t, load_id) for t in ("fact_sales", "dim_customers", "dim_products"))
+    sales = left_lookup(fact, customers.withColumnRenamed("customer_key", "key"), "customer_key", "key", SALE_CUSTOMER)
+    sales = left_lookup(sales, products.withColumnRenamed("product_key", "key"), "product_key", "key", SALE_PRODUCT)
+    return sales.drop("customer_key", "product_key")
 
 
 def gold_views_sql(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Load silver, publish the gold views and read the fact through SQL."""
+    """Load silver and its dimensions, name the gold views in the current schema and read the fact through SQL."""
     wh = _warehouse(spark, root, "views")
-    write_silver(wh, read_bronze(spark, folder).by_name(), DEFAULT_AS_OF, DEFAULT_LOAD_TS)
-    publish_gold_views(spark, wh)
+    silver = write_silver(wh, read_bronze(spark, folder).by_name(), DEFAULT_AS_OF, DEFAULT_LOAD_TS, publish=False)
+    wh.publish(silver, write_gold(wh, silver.load_id, publish=False, tables=GOLD_TABLES[:2]))
+    create_gold_views(spark, wh, spark.catalog.currentDatabase())
     return spark.sql("SELECT * FROM fact_sales")
 
 
+def warehouse_data_dictionary(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Set up named, empty layers, load all of them from the bronze tables of ``folder`` and describe every column."""
+    wh = _warehouse(spark, root, "named")
+    set_up_warehouse(spark, wh)
+    wh.load(BRONZE, read_bronze(spark, folder).by_name())
+    write_silver(wh, {t: wh.read(BRONZE, t) for t in BRONZE_TABLES}, DEFAULT_AS_OF, DEFAULT_LOAD_TS)
+    return describe_columns(spark)
+
+
+PURGE_SCHEMA = "delivery STRING, table_name STRING, rows_before BIGINT, rows_after BIGINT"
+
+
+def purge_superseded_loads(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Load every delivery into bronze, then free the storage of all but the last loaded one.
+
+    Returns the rows of every loaded delivery's tables that could be read before and after.
+    """
+    wh = _warehouse(spark, root, "purge")
+    versions = {}
+    for delivery, _, table, status, rows in run_bronze_load(wh, read_table(spark, folder, EXTRACT_LINES)):
+        if status == "loaded":
+            versions[delivery, table] = rows
+    wh.purge([BRONZE])
+    last = wh.commit_info(BRONZE, wh.current_load(BRONZE))["delivery"] if versions else None
+    left = {table: wh.read(BRONZE, table).count() for table in BRONZE_TABLES} if versions else {}
+    report = [(d, t, rows, left[t] if d == last else 0) for (d, t), rows in versions.items()]
+    return spark.createDataFrame(report, PURGE_SCHEMA)
+
+
 PARTITION_SCHEMA = T.StructType([
     T.StructField("order_year", T.IntegerType()),
     T.StructField("order_month", T.IntegerType()),
@@ -297,8 +351,9 @@ def export_fact_partitioned(spark: SparkSession, folder: str, path: str | None =
     from layerhouse.plans.reports import load_gold
 
     path = path or run_folder(spark, "export") + "/fact_sales"
-    export_partitioned(G.fact_sales(load_gold(spark, folder)), path)
-    back = spark.read.parquet(path)
+    fact = G.fact_sales(load_gold(spark, folder))
+    export_partitioned(fact, path)
+    back = spark.read.schema(fact.schema.add("order_year", "int").add("order_month", "int")).parquet(path)
     return back.groupBy(
         F.col("order_year").cast("int").alias("order_year"), F.col("order_month").cast("int").alias("order_month")
     ).agg(F.count(F.lit(1)).alias("rows"))

@@ -80,7 +80,7 @@ class Snapshots:
         load_id = f"{epoch:012d}-{self.name}"
         names = self.wh.fs.list_names(f"{self.wh.root}/{STATE}/_commits")
         if f"{load_id}.json" not in names:
-            self.wh.load(STATE, {self.name: df}, load_id=load_id)
+            self.wh.load(STATE, {self.name: df}, load_id=load_id, publish=False)
 
 
 
@@ -118,9 +118,10 @@ class KeyedChanges:
         load_id = f"{epoch:012d}-{self.name}"
         if load_id in self._published():
             return
-        self.wh.load(STATE, {self.name: changed.withColumn(BATCH, F.lit(epoch).cast("long"))}, load_id=load_id)
+        tagged = changed.withColumn(BATCH, F.lit(epoch).cast("long"))
+        self.wh.load(STATE, {self.name: tagged}, load_id=load_id, publish=False)
         if (epoch + 1) % self.compact_every == 0:
-            self.wh.load(STATE, {self.name: self._merged()}, load_id=f"{load_id}-base")
+            self.wh.load(STATE, {self.name: self._merged()}, load_id=f"{load_id}-base", publish=False)
 
     def _merged(self) -> DataFrame | None:
         loads = self._since_base()

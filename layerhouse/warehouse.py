@@ -2,15 +2,17 @@
 
 Layout under a warehouse root (any Hadoop file system path)::
 
-    <root>/<layer>/_loads/<load_id>/<table>/part-*.parquet   staged table data
-    <root>/<layer>/_commits/<load_id>.json                    one marker per published load
-    <root>/_audit/                                            audit rows (Parquet, appended)
-
-A load writes every table of a layer under a new load id; nothing readers
-use changes until the commit marker is written, which happens only after all
-tables succeeded. Readers resolve the newest committed load of a layer, so a
-failed or half-written load is invisible and the previous data stays in
-place. Load ids sort in creation order. One writer per layer is assumed.
+    <root>/<layer>/<table>/load=<load_id>/part-*.parquet   every version of a table
+    <root>/<layer>/_commits/<load_id>.json                 one record per complete load
+    <root>/_manifests/<id>.json                            which load of each table is current
+    <root>/_audit/                                         audit rows (Parquet, appended)
+
+A load writes every table of a layer under a new load id; nothing readers use
+changes until a manifest names it. One manifest names the current version of
+every table of every layer, so layers that are published together switch
+together, and a failed or half-written load is invisible. Readers resolve the
+newest manifest. Ids sort in creation order. One writer per warehouse is
+assumed.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ import datetime as dt
 import json
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -67,8 +69,9 @@ class FileSystem:
         return sorted(s.getPath().getName() for s in self._fs.listStatus(p))
 
     def write_text_atomic(self, path: str, text: str) -> None:
-        """Write a small file under a temporary name, then rename it into place."""
-        tmp = self._path(path + ".tmp-" + uuid.uuid4().hex[:8])
+        """Write a small file under a hidden temporary name, then rename it into place."""
+        folder, name = path.rsplit("/", 1)
+        tmp = self._path(f"{folder}/.{name}-{uuid.uuid4().hex[:8]}")
         out = self._fs.create(tmp, True)
         try:
             out.write(bytearray(text.encode("utf-8")))
@@ -115,28 +118,35 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.fs = FileSystem(spark, self.root)
+        # What this object wrote, and so may remove: (layer, table, load id), and manifest ids.
+        self._made: list[tuple[str, str, str]] = []
+        self._manifests: list[str] = []
 
     def _layer(self, layer: str) -> str:
         return f"{self.root}/{layer}"
 
     def table_path(self, layer: str, load_id: str, table: str) -> str:
-        return f"{self._layer(layer)}/_loads/{load_id}/{table}"
+        return f"{self._layer(layer)}/{table}/load={load_id}"
+
+    def manifest(self) -> dict:
+        """The newest manifest: ``loads`` (load id by layer) and ``tables`` (load id by ``layer.table``)."""
+        names = [n for n in self.fs.list_names(f"{self.root}/_manifests") if n.endswith(".json")]
+        return json.loads(self.fs.read_text(f"{self.root}/_manifests/{names[-1]}")) if names else {"loads": {}, "tables": {}}
 
     def current_load(self, layer: str) -> str | None:
-        """The newest published load id of ``layer``, or None."""
-        names = [n[:-5] for n in self.fs.list_names(f"{self._layer(layer)}/_commits") if n.endswith(".json")]
-        return names[-1] if names else None
+        """The published load id of ``layer``, or None."""
+        return self.manifest()["loads"].get(layer)
 
     def commit_info(self, layer: str, load_id: str) -> dict:
         return json.loads(self.fs.read_text(f"{self._layer(layer)}/_commits/{load_id}.json"))
 
     def read(self, layer: str, table: str, load_id: str | None = None) -> DataFrame:
-        """A table of the newest published load (or of ``load_id``), which may have kept it from an earlier one."""
-        published = load_id is None
-        load_id = load_id or self.current_load(layer)
+        """A table of the published load (or of ``load_id``), which may have kept it from an earlier one."""
         if load_id is None:
-            raise LookupError(f"no published load in layer {layer}")
-        if published or self.fs.exists(f"{self._layer(layer)}/_commits/{load_id}.json"):
+            load_id = self.manifest()["tables"].get(f"{layer}.{table}")
+            if load_id is None:
+                raise LookupError(f"no published {table} in layer {layer}")
+        elif self.fs.exists(f"{self._layer(layer)}/_commits/{load_id}.json"):
             load_id = self.commit_info(layer, load_id).get("kept", {}).get(table, load_id)
         return self.spark.read.parquet(self.table_path(layer, load_id, table))
 
@@ -173,6 +183,7 @@ class Warehouse:
                 t = time.perf_counter()
                 df = make() if callable(make) else make
                 obs = Observation(f"rows_{layer}_{name}_{uuid.uuid4().hex[:6]}")
+                self._made.append((layer, name, load_id))
                 df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
                     self.table_path(layer, load_id, name)
                 )
@@ -185,23 +196,69 @@ class Warehouse:
                 was = self.commit_info(layer, before)
                 kept = {t: was.get("kept", {}).get(t, before) for t in was["tables"] if t not in tables}
             result.marker = {"load_id": load_id, "tables": [*tables, *kept], "rows": result.rows, "kept": kept, **(info or {})}
+            self.fs.write_text_atomic(f"{self._layer(layer)}/_commits/{load_id}.json", json.dumps(result.marker))
             if publish:
-                self.publish(result)
+                self._switch([result])
         except Exception as exc:
             error = f"{type(exc).__name__}: {exc}"
             self.audit(load_id, layer, current or "", "table" if current else "layer", "failed", None,
                        time.perf_counter() - started, error)
             self.audit(load_id, layer, "", "layer", "failed", None, time.perf_counter() - started, error)
             raise LoadFailed(f"{layer} load {load_id} failed at {current}: {error}") from exc
+        if publish:
+            self._audit_published([result])
         return result
 
     def publish(self, *results: LoadResult) -> None:
-        """Make staged loads current, one marker after the other."""
+        """Make staged loads of one or more layers current, all in one step."""
+        self._switch(results)
+        self._audit_published(results)
+
+    def _switch(self, results: Iterable[LoadResult]) -> None:
+        now = self.manifest()
         for r in results:
-            self.fs.write_text_atomic(f"{self._layer(r.layer)}/_commits/{r.load_id}.json", json.dumps(r.marker))
+            now["loads"][r.layer] = r.load_id
+            others = {t: i for t, i in now["tables"].items() if not t.startswith(f"{r.layer}.")}
+            now["tables"] = others | {f"{r.layer}.{t}": r.marker["kept"].get(t, r.load_id) for t in r.marker["tables"]}
+        now["id"] = new_load_id()
+        self.fs.write_text_atomic(f"{self.root}/_manifests/{now['id']}.json", json.dumps(now))
+        self._manifests.append(now["id"])
+
+    def _audit_published(self, results: Iterable[LoadResult]) -> None:
         for r in results:
             self.audit(r.load_id, r.layer, "", "layer", "published", sum(r.rows.values()), sum(r.seconds.values()))
 
+    def purge(self, layers: Iterable[str], in_use: Iterable[str] = ()) -> list[tuple[str, str, str, str]]:
+        """Free the storage of table versions that no manifest needs any more, failed and unfinished ones included.
+
+        Only versions written through this object are removed; those of other
+        writers, of loads listed in ``in_use`` (ids of loads that still have
+        readers) and the current ones stay. Returns what was found as (layer,
+        table, load id, status), where status is 'removed', 'current', 'in use'
+        or 'other writer'. A second call removes nothing.
+        """
+        manifest, in_use, found = self.manifest(), set(in_use), []
+        for layer in layers:
+            tables = [n for n in self.fs.list_names(self._layer(layer)) if not n.startswith(("_", "."))]
+            for table in tables:
+                for name in self.fs.list_names(f"{self._layer(layer)}/{table}"):
+                    load_id = name.removeprefix("load=")
+                    if manifest["tables"].get(f"{layer}.{table}") == load_id:
+                        status = "current"
+                    elif load_id in in_use:
+                        status = "in use"
+                    elif (layer, table, load_id) not in self._made:
+                        status = "other writer"
+                    else:
+                        self.fs.delete(self.table_path(layer, load_id, table))
+                        status = "removed"
+                    found.append((layer, table, load_id, status))
+        for old in self._manifests:
+            if old != manifest["id"]:
+                self.fs.delete(f"{self.root}/_manifests/{old}.json")
+        self._manifests = self._manifests[-1:]
+        return found
+
     def audit(self, load_id: str, layer: str, table: str, scope: str, status: str,
               rows: int | None, seconds: float, error: str | None = None) -> None:
         row = (load_id, layer, table, scope, status, rows, float(seconds), error,

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from comparing import data_dir
-from layerhouse.plans import builds, loads
+from layerhouse.plans import builds, loads, names
+from layerhouse.plans import gold as G
+from layerhouse.plans.reports import load_gold
 from layerhouse.sources.extract import field_value, split_fields
 from layerhouse.streaming.arrivals import Snapshots
 from layerhouse.warehouse import LoadFailed, Warehouse
@@ -31,7 +34,7 @@ def test_a_failure_in_gold_keeps_the_previous_silver(spark, scratch_dir, monkeyp
     assert wh.current_load(loads.SILVER) == before and wh.current_load(loads.GOLD) is None
 
 
-def test_writing_one_silver_table_keeps_the_others_and_moves_the_views(spark, scratch_dir):
+def test_writing_one_silver_table_keeps_the_others(spark, scratch_dir):
     root = os.path.join(scratch_dir, "wh")
     loads.load_silver(spark, data_dir(FOLDER), root=root)
     wh = Warehouse(spark, root)
@@ -40,12 +43,65 @@ def test_writing_one_silver_table_keeps_the_others_and_moves_the_views(spark, sc
         rows = builds.silver_categories(spark, data_dir(FOLDER), root=root).count()
     assert rows == 32
     assert wh.read(loads.SILVER, "erp_loc_a101").count() == locations
-    loads.publish_gold_views(spark, wh)
+
+
+def test_names_follow_every_load_and_last(spark, scratch_dir):
+    """Fifteen names: empty at first, filled by loads, the same in another session and after loads by another writer."""
+    root = os.path.join(scratch_dir, "wh")
+    wh = Warehouse(spark, root)
+    names.set_up_warehouse(spark, wh, "t_")
+    empty = names.describe_columns(spark, "t_").collect()
+    assert len({(r.layer, r.table_name) for r in empty}) == 15 and {(r.row_count, r.filled) for r in empty} == {(0, 0)}
+    assert [r.data_type for r in empty if r.table_name == "fact_sales"] == ["STRING", "BIGINT", "BIGINT", "DATE", "DATE", "DATE", "INT", "INT", "INT"]
     bronze = loads.read_bronze(spark, data_dir(FOLDER)).by_name()
+    loads.write_silver(Warehouse(spark, root), bronze, loads.DEFAULT_AS_OF, loads.DEFAULT_LOAD_TS)
+    other = spark.newSession()
+    want = Counter(map(tuple, G.fact_sales(load_gold(spark, data_dir(FOLDER))).collect()))
+    assert Counter(map(tuple, other.sql("SELECT * FROM t_gold.fact_sales").collect())) == want
     bronze["crm_prd_sales_details"] = bronze["crm_prd_sales_details"].where("sls_cust_id is null")
-    few = bronze["crm_prd_sales_details"].count()
     loads.write_silver(wh, bronze, loads.DEFAULT_AS_OF, loads.DEFAULT_LOAD_TS)
-    assert spark.sql("SELECT count(DISTINCT order_number, quantity, price) FROM fact_sales").first()[0] <= few
+    assert 0 < other.table("t_gold.fact_sales").count() < len(want) / 50
+    assert other.table("t_silver.crm_prd_sales_details").count() == bronze["crm_prd_sales_details"].count()
+
+
+def test_layers_switch_together(spark, scratch_dir, monkeypatch):
+    """A stop before the one manifest is written leaves all layers as they were."""
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
+    one, two = spark.range(1), spark.range(2)
+    wh.publish(wh.load("silver", {"t": one}, publish=False), wh.load("gold", {"t": one}, publish=False))
+    staged = wh.load("silver", {"t": two}, publish=False), wh.load("gold", {"t": two}, publish=False)
+    with monkeypatch.context() as stop:
+        stop.setattr(wh.fs, "write_text_atomic", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            wh.publish(*staged)
+    assert [wh.read(layer, "t").count() for layer in ("silver", "gold")] == [1, 1]
+    wh.publish(*staged)
+    assert [wh.read(layer, "t").count() for layer in ("silver", "gold")] == [2, 2]
+
+
+def test_purging_frees_all_but_what_is_read(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "wh")
+    foreign = Warehouse(spark, root).load("silver", {"t": spark.range(1), "u": spark.range(7)}).load_id
+    wh = Warehouse(spark, root)
+    old, read = (wh.load("silver", {"t": spark.range(n)}, keep_others=True).load_id for n in (2, 3))
+    with pytest.raises(LoadFailed):
+        wh.load("silver", {"t": spark.range(4), "u": spark.range(3).selectExpr("assert_true(id < 2)")})
+    last = wh.load("silver", {"t": spark.range(5)}, keep_others=True).load_id
+    found = {(table, load_id): status for _, table, load_id, status in wh.purge(["silver"], in_use=[read])}
+    assert found.pop(("u", foreign)) == "current"
+    assert {found.pop(("t", i)) for i in (foreign,)} == {"other writer"}
+    assert [found.pop(("t", i)) for i in (old, read, last)] == ["removed", "in use", "current"]
+    assert set(found.values()) == {"removed"}
+    assert [wh.read("silver", t).count() for t in ("t", "u")] == [5, 7]
+    assert wh.read("silver", "t", read).count() == 3
+    assert "removed" not in {status for *_, status in wh.purge(["silver"], in_use=[read])}
+
+
+def test_only_the_last_loaded_delivery_stays(spark):
+    found = loads.purge_superseded_loads(spark, data_dir(FOLDER)).collect()
+    stay = {r.delivery for r in found if r.rows_after}
+    assert len(found) % 6 == 0 and len(found) > 6 and len(stay) == 1
+    assert all(r.rows_after == (r.rows_before if r.delivery in stay else 0) for r in found)
 
 
 def test_a_replayed_stream_batch_ignores_its_own_snapshot(spark, scratch_dir):
