@@ -182,3 +182,10 @@ FROM (SELECT customer_key, CAST(DATE '2026-01-01' - max(order_date) AS INTEGER)
              count(DISTINCT order_number) AS frequency, CAST(coalesce(sum(sales_amount), 0) AS BIGINT) AS monetary
       FROM star WHERE customer_key IS NOT NULL GROUP BY customer_key
       HAVING max(order_date) IS NOT NULL) per""")
+
+
+PRODUCT_PAIRS_IN_ORDERS_SQL = """
+WITH items AS (SELECT DISTINCT order_number, product_key FROM fact_sales WHERE product_key IS NOT NULL)
+SELECT a.product_key AS product_a, b.product_key AS product_b, count(*) AS orders
+FROM items a JOIN items b ON a.order_number IS NOT DISTINCT FROM b.order_number AND a.product_key < b.product_key
+GROUP BY ALL HAVING count(*) >= 2"""

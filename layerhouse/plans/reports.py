@@ -483,3 +483,34 @@ def stratified_sales_sample(
     mixed = F.xxhash64(F.col("__u"), F.col("product_key"), F.col("customer_key"), F.lit(seed))
     draw = F.pmod(mixed, F.lit(1 << 30)) / F.lit(float(1 << 30))
     return s.where(draw < fraction).select("country", *FACT_COLUMNS)
+
+
+def pairs_in_groups(items: DataFrame, group: str, item: str, least: int = 2, block_items: int = 1000) -> DataFrame:
+    """Pairs of different ``item`` values that share at least ``least`` groups: a, b (a < b) and groups.
+
+    Items in fewer groups than that are left out first. A group of more than
+    ``block_items`` items is dealt into blocks of about that size and paired
+    block by block, so no task builds all pairs of a large group. NULL is a
+    group of its own; NULL items pair with nothing.
+    """
+    found = items.where(F.col(item).isNotNull()).select(F.struct(group).alias("g"), F.col(item).alias("item")).distinct()
+    found = computed_once(found, purpose="items")
+    shared = found.groupBy("item").count().where(F.col("count") >= least).select("item")
+    found = found.join(shared, "item", "left_semi")
+    large = found.groupBy("g").count().where(F.col("count") > block_items).select("g", F.ceil(F.col("count") / block_items).alias("n"))
+    blocks = found.join(large, "g", "left").groupBy(
+        "g", F.coalesce(F.pmod(F.xxhash64("item"), F.col("n")), F.lit(0)).alias("block"), F.col("n").isNotNull().alias("cut")
+    ).agg(F.collect_list("item").alias("items"))
+    within = blocks.select("items", F.explode("items").alias("a")).select("a", F.explode("items").alias("b"))
+    one, two = (blocks.where("cut").select("g", F.col("block").alias(f"block{i}"), F.col("items").alias(f"items{i}")) for i in (1, 2))
+    across = one.join(two, "g").where("block1 < block2").repartition("g", "block1", "block2").select(
+        "items2", F.explode("items1").alias("a")).select("a", F.explode("items2").alias("b"))
+    across = across.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    pairs = within.where("a < b").unionByName(across)
+    return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("groups")).where(F.col("groups") >= least)
+
+
+def product_pairs_in_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products that at least two orders contain together, with how many do."""
+    pairs = pairs_in_groups(star(spark, folder), "order_number", "product_key")
+    return pairs.select(F.col("a").alias("product_a"), F.col("b").alias("product_b"), F.col("groups").alias("orders"))

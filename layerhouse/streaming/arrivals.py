@@ -7,7 +7,7 @@ after a restart finds its output already published (or overwrites its own
 folder) instead of adding to it, so a stop at any point loses or duplicates
 nothing.
 
-Keyed results (current lines, running totals, hourly windows) keep their
+Keyed results (current lines, running totals) keep their
 state in the streaming state store; the sink appends only the keys each
 batch changed and readers merge them (:class:`KeyedChanges`). On a cluster,
 a RocksDB state store provider keeps large keyed state off the JVM heap.
@@ -24,6 +24,7 @@ from layerhouse.operators.latest import keep_latest
 from layerhouse.operators.neighbors import PREVIOUS, with_neighbors
 from layerhouse.operators.ordering import Order
 from layerhouse.plans.silver import cleanse_sales_columns
+from layerhouse.sources.tables import schema_of
 from layerhouse.warehouse import Warehouse, run_folder
 
 ARRIVALS_SCHEMA = T.StructType([
@@ -64,6 +65,12 @@ def _run(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def _batches(wh: Warehouse, name: str, schema: T.StructType) -> DataFrame:
+    """What all micro-batches wrote under ``name``, each into a folder of its own; no rows before the first."""
+    wh.fs.make_folder(f"{wh.root}/{name}")
+    return wh.spark.read.schema(schema).parquet(f"{wh.root}/{name}").select(schema.names)
+
+
 class Snapshots:
     """A keyed result table kept as one published snapshot per micro-batch."""
 
@@ -185,36 +192,57 @@ def stream_customer_totals(spark: SparkSession, source_dir: str, root: str | Non
     return spark.createDataFrame([], totals.schema) if final is None else final
 
 
-def stream_hourly_revenue(
-    spark: SparkSession, source_dir: str, root: str | None = None, files_per_batch: int | None = None,
-    lateness: str = "1 hour",
-) -> DataFrame:
-    """Messages and cleansed amounts per one-hour event-time window and op.
+END_OF_STREAM = "TIMESTAMP_NTZ '9999-01-01 00:00:00'"
+EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
-    A watermark of ``lateness`` closes windows and drops their state; updated
-    windows are upserted into the result table each micro-batch, so the
-    table is final for every closed window and current for open ones.
+
+def hourly_windows(spark: SparkSession, source_dir: str, root: str, files_per_batch: int | None = None, lateness: str = "1 hour") -> DataFrame:
+    """Emit messages and cleansed amounts per hour of receipt and op, each hour once, when it closes.
+
+    An hour closes when a message comes that was received ``lateness`` after
+    its end; :func:`close_stream` closes those still open. Every call goes on
+    from the checkpoint under ``root`` and returns all hours closed so far.
     """
-    wh = Warehouse(spark, root or run_folder(spark, "stream-hourly"))
-    table = KeyedChanges(wh, "hourly_revenue", ["window_start", "op"])
-    # Watermarks need a zoned timestamp: event time is received_at read in the session
-    # time zone, and window starts are turned back into the same wall-clock time.
+    wh = Warehouse(spark, root)
+    wh.fs.make_folder(f"{wh.root}/end")
+    # Watermarks need instants: wall-clock times are taken as if in UTC, whatever the session's time zone.
+    signals = spark.readStream.schema("received_at timestamp_ntz").parquet(f"{wh.root}/end")
     windows = (
         read_arrivals(spark, source_dir, files_per_batch)
-        .withColumn("event_time", F.col("received_at").cast("timestamp"))
+        .select("received_at", "op", cleansed_amount().cast("long").alias("amount"))
+        .unionByName(signals, allowMissingColumns=True)
+        .withColumn("event_time", F.concat(F.col("received_at").cast("string"), F.lit("Z")).cast("timestamp"))
         .withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", "1 hour"), "op")
-        .agg(F.count(F.lit(1)).alias("messages"), F.sum(cleansed_amount().cast("long")).alias("amount"))
-        .select(F.col("window.start").cast("timestamp_ntz").alias("window_start"), "op", "messages", "amount")
+        .agg(F.count(F.lit(1)).alias("messages"), F.sum("amount").alias("amount"))
+        .select(F.expr(f"{EPOCH} + make_dt_interval(0, 0, 0, unix_seconds(window.start))").alias("window_start"), "op", "messages", "amount")
     )
 
-    _run(windows.writeStream.outputMode("update").foreachBatch(table.upsert), f"{wh.root}/_checkpoint")
-    final = table.read()
-    if final is None:
-        return spark.createDataFrame([], windows.schema)
-    return final.select(
-        F.col("window_start").cast("timestamp_ntz").alias("window_start"), "op", "messages", "amount"
-    )
+    def emit(closed: DataFrame, epoch: int) -> None:
+        closed.write.mode("overwrite").parquet(f"{wh.root}/hours/batch={epoch}")
+
+    _run(windows.writeStream.outputMode("append").foreachBatch(emit), f"{wh.root}/_checkpoint")
+    return _batches(wh, "hours", windows.schema)
+
+
+def close_stream(spark: SparkSession, root: str) -> None:
+    """Tell the hourly windows under ``root`` that no message follows: the next run closes all hours still open.
+
+    The signal is a message of its own source, received after all others. Its
+    own hour never closes, so it is never counted.
+    """
+    spark.sql(f"SELECT {END_OF_STREAM} AS received_at").write.mode("append").parquet(f"{root.rstrip('/')}/end")
+
+
+def stream_hourly_revenue(
+    spark: SparkSession, source_dir: str, root: str | None = None, files_per_batch: int | None = None,
+    lateness: str = "1 hour",
+) -> DataFrame:
+    """All hours of a change log that has ended: windows as they close, then the remaining ones."""
+    root = root or run_folder(spark, "stream-hourly")
+    hourly_windows(spark, source_dir, root, files_per_batch, lateness)
+    close_stream(spark, root)
+    return hourly_windows(spark, source_dir, root, files_per_batch, lateness)
 
 
 def stream_late_arrivals(spark: SparkSession, source_dir: str, root: str | None = None, files_per_batch: int | None = None, max_days: int = 14) -> DataFrame:
@@ -235,7 +263,8 @@ def stream_late_arrivals(spark: SparkSession, source_dir: str, root: str | None
         ).parquet(f"{wh.root}/main/batch={epoch}")
 
     _run(read_arrivals(spark, source_dir, files_per_batch).writeStream.foreachBatch(route), f"{wh.root}/_checkpoint")
-    return spark.read.parquet(f"{wh.root}/late").drop("batch")
+    return _batches(wh, "late", schema_of(
+        "arrival_id BIGINT, op STRING, sls_ord_num STRING, sls_prd_key STRING, order_date DATE, received_at TIMESTAMP, days_late INT"))
 
 
 def stream_dedupe_arrivals(
@@ -287,4 +316,4 @@ def stream_dedupe_arrivals(
         snaps.publish(epoch, merged.where(F.col("last_seen") >= newest - horizon))
 
     _run(read_arrivals(spark, source_dir, files_per_batch).writeStream.foreachBatch(dedupe), f"{wh.root}/_checkpoint")
-    return spark.read.parquet(f"{wh.root}/kept").drop("batch")
+    return _batches(wh, "kept", ARRIVALS_SCHEMA)

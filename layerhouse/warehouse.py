@@ -93,9 +93,12 @@ class FileSystem:
         finally:
             stream.close()
 
+    def make_folder(self, path: str) -> None:
+        self._fs.mkdirs(self._path(path))
+
     def delete_at_exit(self, path: str) -> None:
         """Delete a folder made by this session when the session's JVM ends."""
-        self._fs.mkdirs(self._path(path))
+        self.make_folder(path)
         self._fs.deleteOnExit(self._path(path))
 
     def delete(self, path: str) -> None:
