@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layerhouse.llm.token_counts import TokenCounter
+from layerhouse.llm.token_counts import counter_of
 from layerhouse.llm.textbytes import text_slices
 
 PERMITTED = (2048, 4096, 8192)
@@ -80,9 +80,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, permitted: tuple[int, .
     shards = docs.count() // SHARD_DOCUMENTS + 1
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = None
         for batch in batches:
-            counter = counter or TokenCounter(definition.value)
+            counter = counter_of(definition.value)
             tokens = np.concatenate([counter.counts(texts) for texts in text_slices(batch.column(2))] or [np.zeros(0, np.int64)])
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(tokens)], names=["shard", "doc_id", "n_tokens"])
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -110,12 +111,17 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(rest)}
 
 
+@lru_cache(maxsize=1)
+def counter_of(definition: str) -> TokenCounter:
+    """One counter, with one thread, for all tasks of a worker process."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return TokenCounter(definition)
+
+
 def _counted(definition, limit: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        counter = None
         for batch in batches:
-            counter = counter or TokenCounter(definition.value)
+            counter = counter_of(definition.value)
             for texts in text_slices(batch.column(1)):
                 tokens = counter.counts(texts)
                 yield pa.RecordBatch.from_arrays([
