@@ -37,6 +37,8 @@ KNOWN_SEGMENTS = 1_000_000
 JOINED_SEGMENTS = 256
 #: Groups with more links than this are counted by distinct tokens instead of link by link.
 LARGE_GROUP = 4096
+#: Pairs with more than one in this many of all links are sent to every executor, so these are never more than this.
+BROADCAST_PAIRS = 500_000
 BLANK_PIECE = "▁"
 
 
@@ -90,10 +92,11 @@ class SegmentEncoder:
     def _learn(self, data: np.ndarray, starts: np.ndarray, stops: np.ndarray, plain: np.ndarray, hashes: np.ndarray) -> None:
         order = np.lexsort((starts, ~plain))
         starts, stops, hashes, n = starts[order], stops[order], hashes[order], np.count_nonzero(plain)
+        sizes = stops - starts
         cuts = [*range(0, n, JOINED_SEGMENTS), *range(n, len(starts) + 1)]
-        lengths = [(stops - starts)[i:j] for i, j in zip(cuts, cuts[1:])]
+        lengths = [sizes[i:j] for i, j in zip(cuts, cuts[1:])]
         joined = data[_inside(starts[:n], stops[:n], len(data))].tobytes()
-        ends = np.concatenate([[0], np.cumsum((stops - starts)[:n])])[[c for c in cuts if c <= n]].tolist()
+        ends = np.concatenate([[0], np.cumsum(sizes[:n])])[[c for c in cuts if c <= n]].tolist()
         texts = [joined[i:j] for i, j in zip(ends, ends[1:])]
         texts += [data[i:j].tobytes() for i, j in zip(starts[n:].tolist(), stops[n:].tolist())]
         ids, counts = (np.concatenate(c) for c in zip(*self._encoded(texts, lengths)))
@@ -276,12 +279,21 @@ def corpus_links(docs: DataFrame, texts: DataFrame) -> DataFrame:
     """
     texts = computed_once(texts, purpose="aligned")
     measures = [c for c in texts.columns if c not in ("text_key", "copies", "links")]
-    links = texts.select("text_key", "copies", *measures, F.inline("links"))
+    links = texts.select("text_key", "copies", F.inline("links"))
     shared = computed_once(links.groupBy("a", "b").agg(F.sum("copies").alias("shared")), purpose="pairs")
     highest = shared.groupBy("a").agg(F.max("shared").alias("highest"))
-    pairs = computed_once(shared.join(highest, "a").select("a", "b", "shared", (F.col("shared") == F.col("highest")).alias("best")), purpose="pairs")
-    summed = links.join(pairs, ["a", "b"]).groupBy("text_key", *measures).agg(
+    pairs, total = computed_once(
+        shared.join(highest, "a").select("a", "b", "shared", (F.col("shared") == F.col("highest")).alias("best")),
+        [F.sum("shared").alias("links")], purpose="pairs")
+    # Frequent pairs hold nearly all links and are looked up in place; only links of the others are shuffled.
+    is_frequent = F.col("shared") * BROADCAST_PAIRS > F.lit(total["links"] or 0)
+    frequent = F.broadcast(pairs.where(is_frequent))
+    links = links.select("text_key", "a", "b", "n")
+    weighed = links.join(frequent, ["a", "b"]).unionByName(
+        links.join(frequent.select("a", "b"), ["a", "b"], "left_anti").join(pairs.where(~is_frequent), ["a", "b"]))
+    sums = weighed.groupBy("text_key").agg(
         F.sum(F.when(F.col("best"), F.col("n")).otherwise(0)).alias("n_best"), F.sum(F.col("n") * F.col("shared")).alias("count_sum"))
+    summed = texts.select("text_key", *measures).join(sums, "text_key")
     columns = [*measures, "n_best", "count_sum"]
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.when(F.col("text") != "", _key("text")).alias("text_key"))
     found = left_lookup(keyed, summed.withColumnRenamed("text_key", "key"), "text_key", "key", columns)

@@ -70,6 +70,7 @@ def test_links_match_the_libraries(spark, monkeypatch, large):
         assert [n for p in parts for n in p[3].to_pylist()] == [w[3] for w, t in zip(by_hand(texts), texts) if t]
         assert all(sum(x["n"] for x in r) == n for p in parts for r, n in zip(p[5].to_pylist(), p[3].to_pylist()))
         return
+    monkeypatch.setattr(tokenizer_alignment, "BROADCAST_PAIRS", 100)
     found = corpus_links(docs, aligned).collect()
     want = by_hand([t for _, t, *_ in rows])
     assert sum(w[2] > 0 for w in want) > 100
