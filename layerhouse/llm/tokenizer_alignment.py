@@ -33,6 +33,8 @@ from layerhouse.operators.joins import left_lookup
 from layerhouse.operators.staging import computed_once
 
 KNOWN_SEGMENTS = 1_000_000
+#: How much text is aligned at a time; a longer text is aligned by itself.
+SLICE_BYTES = 1 << 20
 #: How many segments are encoded end to end.
 JOINED_SEGMENTS = 256
 #: Groups with more links than this are counted by distinct tokens instead of link by link.
@@ -228,7 +230,7 @@ def _aligned(definition, model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             aligner = aligner_of(definition.value, model.value)
-            for texts in text_slices(batch.column(2)):
+            for texts in text_slices(batch.column(2), SLICE_BYTES):
                 found = aligner.align(texts)
                 rows = batch.slice(texts.first, len(found[0]))
                 yield pa.RecordBatch.from_arrays(
