@@ -105,8 +105,9 @@ def quality_scores(docs: DataFrame, weights: np.ndarray) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [scores_of(texts, model.value) for texts in text_slices(batch.column(at))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(scores or [np.zeros(0)]))], names=[*batch.schema.names, "score"])
+            for texts in text_slices(batch.column(at)):
+                scores = scores_of(texts, model.value)
+                yield pa.RecordBatch.from_arrays([*batch.slice(texts.first, len(scores)).columns, pa.array(scores)], names=[*batch.schema.names, "score"])
     return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField("score", T.DoubleType())]))
 
 
