@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from layerhouse.operators.joins import left_lookup
+from layerhouse.operators.staging import computed_once
 from layerhouse.plans import gold as G
 from layerhouse.plans.names import BRONZE, GOLD, SILVER, create_gold_views, describe_columns, set_up_warehouse
 from layerhouse.plans.silver import DEFAULT_AS_OF, DEFAULT_LOAD_TS, Silver, build_silver
@@ -266,7 +267,8 @@ def load_csv_folder(
 
     def typed(file: str, table: str) -> DataFrame:
         lines = csv_records(spark, f"{folder}/{file}").select(F.lit(folder).alias("delivery"), F.lit(file).alias("file"), "line_no", "line")
-        return typed_rows(parse_lines(lines), table)
+        # Checked and then loaded: put the records together once for both.
+        return typed_rows(parse_lines(computed_once(lines, purpose="records")), table)
 
     bronze = wh.load(BRONZE, {t: (lambda f=f, t=t: typed(f, t)) for f, t in FEED_FILES.items()}, publish=False)
     silver = write_silver(wh, {t: wh.read(BRONZE, t, bronze.load_id) for t in BRONZE_TABLES}, as_of, load_ts, publish=False)
@@ -353,7 +355,8 @@ def export_fact_partitioned(spark: SparkSession, folder: str, path: str | None =
     path = path or run_folder(spark, "export") + "/fact_sales"
     fact = G.fact_sales(load_gold(spark, folder))
     export_partitioned(fact, path)
-    back = spark.read.schema(fact.schema.add("order_year", "int").add("order_month", "int")).parquet(path)
+    parts = [T.StructField(c, T.IntegerType()) for c in ("order_year", "order_month")]
+    back = spark.read.schema(T.StructType([*fact.schema.fields, *parts])).parquet(path)
     return back.groupBy(
         F.col("order_year").cast("int").alias("order_year"), F.col("order_month").cast("int").alias("order_month")
     ).agg(F.count(F.lit(1)).alias("rows"))

@@ -104,6 +104,14 @@ def test_only_the_last_loaded_delivery_stays(spark):
     assert all(r.rows_after == (r.rows_before if r.delivery in stay else 0) for r in found)
 
 
+def test_an_export_counts_rows_by_month_and_may_be_empty(spark, scratch_dir):
+    small = os.path.join(scratch_dir, "small")
+    for table, df in loads.read_bronze(spark, data_dir(FOLDER)).by_name().items():
+        df.limit(0).write.parquet(f"{small}/{table}.parquet")
+    assert loads.export_fact_partitioned(spark, small).collect() == []
+    assert sum(r.rows for r in loads.export_fact_partitioned(spark, data_dir(FOLDER)).collect()) > 1000
+
+
 def test_a_replayed_stream_batch_ignores_its_own_snapshot(spark, scratch_dir):
     states = Snapshots(Warehouse(spark, os.path.join(scratch_dir, "wh")), "last_seen")
     assert states.before(0) is None
