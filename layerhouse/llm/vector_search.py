@@ -48,6 +48,7 @@ class ImpactIndex:
         scores = np.full(len(self.ids), base.sum())
         slack = int(np.abs(query * (self.width - 1)).sum())
         possible = np.arange(len(self.ids))
+        taken = k + np.count_nonzero(self.ids == own)  # the query's own rows may score best, but take no place
         step = max(1, len(order) // 12)
         for first in range(0, len(order), step):
             for s in order[first:first + step].tolist():
@@ -56,10 +57,10 @@ class ImpactIndex:
             rest = order[first + step:]
             to_come = np.zeros(len(query), np.int64)
             np.maximum.at(to_come, self.dims[rest], impact[rest])
-            if len(scores) > k + 1:
-                reached = np.partition(scores, len(scores) - k - 1)[len(scores) - k - 1]  # one more, for the query itself
+            if len(scores) > taken:
+                reached = np.partition(scores, len(scores) - taken)[len(scores) - taken]
                 possible = np.flatnonzero(scores + (slack + to_come.sum()) >= reached)
-            if len(possible) <= 20 * k:
+            if len(possible) <= 20 * taken:
                 break
         possible = possible[self.ids[possible] != own]
         exact = self.vectors[possible] @ query
@@ -75,8 +76,9 @@ def nearest_by_inner_product(vectors: DataFrame, every: int = 50, k: int = 5, sc
     ``every``; all rows with another vec_id are candidates, and ties go to
     the smaller vec_id. Vectors that are NULL or hold a NULL or non-finite
     component take no part, nor do rows without a vec_id; shorter vectors
-    are filled up with zeros. Rows that repeat a vec_id each count. Queries
-    meet the candidates in blocks of bounded size.
+    are filled up with zeros. As candidates, rows that repeat a vec_id each
+    count; as a query, a vec_id asks once, with the least of its vectors.
+    Queries meet the candidates in blocks of bounded size.
     """
     whole = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull()).where(whole).select(
@@ -106,7 +108,8 @@ def nearest_by_inner_product(vectors: DataFrame, every: int = 50, k: int = 5, sc
         columns = list(zip(*found)) or [[], [], []]
         return pa.table({name: pa.array(c, pa.int64()) for name, c in zip(("query_id", "vec_id", "score"), columns)})
 
-    both = dealt(rows.where(F.col("vec_id") % every == 0), True).union(dealt(rows, False))
+    asking = rows.where(F.col("vec_id") % every == 0).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    both = dealt(asking, True).union(dealt(rows, False))
     found = both.groupBy("query_block", "vector_block").applyInArrow(search, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
