@@ -115,6 +115,10 @@ class KeyedChanges:
         ours = (f"-{self.name}.json", f"-{self.name}-base.json")
         return sorted(n[:-5] for n in names if n.endswith(ours))
 
+    def has(self, epoch: int) -> bool:
+        """Whether micro-batch ``epoch`` is published already."""
+        return f"{epoch:012d}-{self.name}" in self._published()
+
     def _since_base(self) -> list[str]:
         loads = self._published()
         bases = [i for i, n in enumerate(loads) if n.endswith("-base")]
@@ -123,7 +127,7 @@ class KeyedChanges:
     def upsert(self, changed: DataFrame, epoch: int) -> None:
         """Publish the rows micro-batch ``epoch`` changed (the ``foreachBatch`` signature)."""
         load_id = f"{epoch:012d}-{self.name}"
-        if load_id in self._published():
+        if self.has(epoch):
             return
         tagged = changed.withColumn(BATCH, F.lit(epoch).cast("long"))
         self.wh.load(STATE, {self.name: tagged}, load_id=load_id, publish=False)
