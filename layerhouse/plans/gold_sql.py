@@ -189,3 +189,11 @@ WITH items AS (SELECT DISTINCT order_number, product_key FROM fact_sales WHERE p
 SELECT a.product_key AS product_a, b.product_key AS product_b, count(*) AS orders
 FROM items a JOIN items b ON a.order_number IS NOT DISTINCT FROM b.order_number AND a.product_key < b.product_key
 GROUP BY ALL HAVING count(*) >= 2"""
+
+OPEN_ORDER_BACKLOG_SQL = """
+WITH waiting AS (
+  SELECT CAST(unnest(generate_series(sls_order_dt, sls_ship_dt - 1, INTERVAL 1 DAY)) AS DATE) AS day, sls_ord_num, sls_sales, sls_order_dt
+  FROM silver_sales WHERE sls_ship_dt > sls_order_dt)
+SELECT day, count(DISTINCT sls_ord_num) AS orders, count(*) AS lines, CAST(coalesce(sum(sls_sales), 0) AS BIGINT) AS amount,
+       CAST(day - min(sls_order_dt) AS INTEGER) AS oldest_days
+FROM waiting GROUP BY day"""

@@ -50,15 +50,23 @@ def deliveries(parsed: DataFrame) -> list[Delivery]:
     return [Delivery(r["delivery"], r["delivered_at"], bool(r["loadable"])) for r in rows]
 
 
-def load_delivery(wh: Warehouse, lines: DataFrame, delivery: str) -> dict[str, int]:
+def load_delivery(wh: Warehouse, lines: DataFrame, delivery: str, publish: bool = True, complete: bool = False) -> LoadResult:
     """Load one delivery into the six bronze tables, all-or-nothing.
 
     Every table is parsed strictly: a bad line fails the write of its table,
     the staged load is never published and :class:`LoadFailed` is raised.
+    With ``complete``, a file that the delivery lacks fails it too; otherwise
+    its table is empty. Without ``publish`` the load stays staged.
     """
-    parsed = parse_lines(lines.where(F.col("delivery") == delivery))
-    tables = {t: (lambda t=t: typed_rows(parsed, t, strict=True)) for t in BRONZE_TABLES}
-    return wh.load(BRONZE, tables, info={"delivery": delivery}).rows
+    own = lines.where(F.col("delivery") == delivery)
+    parsed = parse_lines(own)
+
+    def typed(table: str) -> DataFrame:
+        if complete and own.where(F.col("file") == FILE_OF_TABLE[table]).isEmpty():
+            raise LookupError(f"{delivery} has no {FILE_OF_TABLE[table]}")
+        return typed_rows(parsed, table, strict=True)
+
+    return wh.load(BRONZE, {t: (lambda t=t: typed(t)) for t in BRONZE_TABLES}, info={"delivery": delivery}, publish=publish)
 
 
 LOAD_REPORT_SCHEMA = T.StructType([
@@ -75,7 +83,7 @@ def run_bronze_load(wh: Warehouse, lines: DataFrame) -> list[tuple]:
     report = []
     for d in deliveries(parse_lines(lines)):
         try:
-            rows = load_delivery(wh, lines, d.name)
+            rows = load_delivery(wh, lines, d.name).rows
             status = "loaded"
         except LoadFailed:
             rows, status = {}, "failed"
@@ -249,6 +257,40 @@ def refresh_warehouse(
     return spark.createDataFrame(rows, REFRESH_SCHEMA)
 
 
+def refresh_from_bronze(wh: Warehouse, bronze: LoadResult, as_of: dt.date, load_ts: dt.datetime) -> LoadResult:
+    """Build silver and gold from a staged bronze load and publish all three layers in one step; returns the gold load."""
+    silver = write_silver(wh, {t: wh.read(BRONZE, t, bronze.load_id) for t in BRONZE_TABLES}, as_of, load_ts, publish=False)
+    gold = write_gold(wh, silver.load_id, publish=False)
+    wh.publish(bronze, silver, gold)
+    return gold
+
+
+DELIVERY_HISTORY_SCHEMA = "delivery string, status string, customers long, products long, sales_lines long, revenue long"
+
+
+def delivery_refresh_history(
+    spark: SparkSession, folder: str, root: str | None = None, as_of: dt.date = DEFAULT_AS_OF, load_ts: dt.datetime = DEFAULT_LOAD_TS
+) -> DataFrame:
+    """Refresh the whole warehouse with each extract delivery in turn; one row per delivery with what gold holds afterwards.
+
+    A delivery that misses a file, has a bad line or cannot be cleansed
+    fails: its error goes to the load audit, the warehouse stays as the
+    delivery before left it, and the next one is tried.
+    """
+    wh = _warehouse(spark, root, "deliveries")
+    lines = read_table(spark, folder, EXTRACT_LINES)
+    report, held = [], (0, 0, 0, 0)
+    for d in deliveries(parse_lines(lines)):
+        try:
+            gold = refresh_from_bronze(wh, load_delivery(wh, lines, d.name, publish=False, complete=True), as_of, load_ts)
+            revenue = wh.read(GOLD, "fact_sales", gold.load_id).agg(F.sum(F.col("sales_amount").cast("long"))).first()[0]
+            held, status = (*(gold.rows[t] for t in GOLD_TABLES), revenue or 0), "loaded"
+        except LoadFailed:
+            status = "failed"
+        report.append((d.name, status, *held))
+    return spark.createDataFrame(report, DELIVERY_HISTORY_SCHEMA)
+
+
 def load_csv_folder(
     spark: SparkSession, folder: str, root: str, as_of: dt.date = DEFAULT_AS_OF, load_ts: dt.datetime = DEFAULT_LOAD_TS
 ) -> Warehouse:
@@ -271,8 +313,7 @@ def load_csv_folder(
         return typed_rows(parse_lines(computed_once(lines, purpose="records")), table)
 
     bronze = wh.load(BRONZE, {t: (lambda f=f, t=t: typed(f, t)) for f, t in FEED_FILES.items()}, publish=False)
-    silver = write_silver(wh, {t: wh.read(BRONZE, t, bronze.load_id) for t in BRONZE_TABLES}, as_of, load_ts, publish=False)
-    wh.publish(bronze, silver, write_gold(wh, silver.load_id, publish=False))
+    refresh_from_bronze(wh, bronze, as_of, load_ts)
     return wh
 
 

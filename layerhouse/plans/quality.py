@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from layerhouse.operators.graph import min_label_components
 from layerhouse.operators.joins import flag_matches, left_lookup
+from layerhouse.plans.gold import build_star
 from layerhouse.plans.reports import load_gold
 from layerhouse.plans.silver import SALES_VALUE_COLUMNS, build_silver, cleanse_sales_columns
 from layerhouse.sources.tables import BRONZE_TABLES, CRM_CUST_INFO, read_bronze, read_typed
@@ -123,6 +124,41 @@ def sales_repair_report(spark: SparkSession, folder: str) -> DataFrame:
     return counts.selectExpr(f"stack({len(checks)}, {stacked}) AS (column_name, issue, rows)")
 
 
+def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order year, why gold revenue differs from the extract's amounts: repairs, repeated products and repeated customers.
+
+    ``gold_revenue`` is read from the fact itself, so a year in which the
+    parts do not add up to it shows a fault. ``copied_revenue`` is the amount
+    of lines that are exact copies of another; it is part of the others.
+    """
+    gold = load_gold(spark, folder, keyed=False)
+    raw = read_bronze(spark, folder).sales
+
+    def long(c: Column) -> Column:
+        return F.coalesce(c.cast("long"), F.lit(0).cast("long"))
+
+    lines = raw.groupBy(*SALES_VALUE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    cleaned = dict(zip(SALES_VALUE_COLUMNS, cleanse_sales_columns()))
+    lines = lines.select(
+        F.year(cleaned["sls_order_dt"]).alias("year"), "sls_prd_key", "sls_cust_id", "copies",
+        long(F.col("sls_sales")).alias("raw"), long(cleaned["sls_sales"]).alias("amount"))
+    for dim, key, own, n in ((gold.dim_products.df, "sls_prd_key", "product_number", "products"), (gold.dim_customers.df, "sls_cust_id", "customer_id", "customers")):
+        lines = left_lookup(lines, dim.groupBy(own).agg(F.count(F.lit(1)).alias(n)), key, own, [n]).fillna(1, [n])
+    copies, amount, products = F.col("copies"), F.col("amount"), F.col("products")
+    parts = {
+        "raw_revenue": copies * F.col("raw"),
+        "repaired": copies * (amount - F.col("raw")),
+        "product_repeats": copies * amount * (products - 1),
+        "customer_repeats": copies * amount * products * (F.col("customers") - 1),
+        "gold_revenue": F.lit(0).cast("long"),
+        "copied_revenue": amount * (copies - 1),
+    }
+    fact = build_star(gold).select(F.year("order_date").alias("year"), *(
+        (long(F.col("sales_amount")) if name == "gold_revenue" else F.lit(0).cast("long")).alias(name) for name in parts))
+    return lines.select("year", *(value.alias(name) for name, value in parts.items())).union(fact).groupBy("year").agg(
+        *(F.sum(name).alias(name) for name in parts))
+
+
 def product_version_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Products with several open versions, missing start dates or end dates before start."""
     p = _silver(spark, folder).products.where(F.col("prd_key").isNotNull())

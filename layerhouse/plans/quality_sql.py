@@ -36,6 +36,23 @@ LEFT JOIN (SELECT cid, count(*) AS n FROM silver_demographics GROUP BY cid) d ON
 LEFT JOIN (SELECT cid, count(*) AS n FROM silver_locations GROUP BY cid) l ON c.cst_key = l.cid
 WHERE coalesce(d.n, 0) > 1 OR coalesce(l.n, 0) > 1"""
 
+REVENUE_RECONCILIATION_SQL = """
+WITH line AS (
+  SELECT *, coalesce(sls_sales, 0) AS r,
+         coalesce(CASE WHEN sls_sales IS NULL OR sls_sales <= 0 OR sls_sales <> sls_quantity * abs(sls_price)
+                       THEN sls_quantity * abs(sls_price) ELSE sls_sales END, 0) AS s,
+         CASE WHEN length(CAST(sls_order_dt AS VARCHAR)) = 8 THEN CAST(sls_order_dt // 10000 AS INTEGER) END AS year,
+         greatest((SELECT count(*) FROM dim_products d WHERE d.product_number = sls_prd_key), 1) AS p,
+         greatest((SELECT count(*) FROM dim_customers d WHERE d.customer_id = sls_cust_id), 1) AS c,
+         row_number() OVER (PARTITION BY sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, sls_due_dt,
+                                         sls_sales, sls_quantity, sls_price) AS copy
+  FROM crm_prd_sales_details),
+gold AS (SELECT CAST(year(order_date) AS INTEGER) AS year, coalesce(sum(sales_amount), 0) AS revenue FROM fact_sales GROUP BY 1)
+SELECT line.year, CAST(sum(r) AS BIGINT) AS raw_revenue, CAST(sum(s - r) AS BIGINT) AS repaired,
+       CAST(sum(s * (p - 1)) AS BIGINT) AS product_repeats, CAST(sum(s * p * (c - 1)) AS BIGINT) AS customer_repeats,
+       CAST(any_value(revenue) AS BIGINT) AS gold_revenue, CAST(coalesce(sum(s) FILTER (WHERE copy > 1), 0) AS BIGINT) AS copied_revenue
+FROM line JOIN gold ON line.year IS NOT DISTINCT FROM gold.year GROUP BY line.year"""
+
 PRODUCT_VERSION_ANOMALIES_SQL = """
 SELECT prd_key, count(*) AS versions, count(DISTINCT cat_id) AS prefixes,
        count(*) FILTER (WHERE prd_end_dt IS NULL) AS open_versions,

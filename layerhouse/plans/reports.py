@@ -514,3 +514,44 @@ def product_pairs_in_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of products that at least two orders contain together, with how many do."""
     pairs = pairs_in_groups(star(spark, folder), "order_number", "product_key")
     return pairs.select(F.col("a").alias("product_a"), F.col("b").alias("product_b"), F.col("groups").alias("orders"))
+
+
+def _uncovered(spans: DataFrame, *keys: str) -> DataFrame:
+    """Cut spans [start, stop) of each key to what no earlier one covers: (keys, start, since, stop), with the rest from ``since`` on.
+
+    ``spans`` has one row per key and start, so a window holds at most one row per calendar day.
+    """
+    before = Window.partitionBy(*keys).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    return spans.withColumn("since", F.greatest("start", F.max("stop").over(before))).where("stop > since").select(*keys, "start", "since", "stop")
+
+
+def open_order_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: orders and lines placed but not yet shipped, their amount, and how many days the oldest has waited.
+
+    A line waits from its order date to the day before its ship date; lines
+    without either date never wait. Lines are not expanded into days: each
+    adds a change on two days, and running totals over the calendar give the rest.
+    """
+    sales = build_silver(read_bronze(spark, folder)).sales
+    waits = computed_once(
+        sales.where("sls_ship_dt > sls_order_dt").groupBy(
+            F.col("sls_ord_num").alias("number"), F.col("sls_order_dt").alias("start"), F.col("sls_ship_dt").alias("stop")
+        ).agg(F.count(F.lit(1)).alias("lines"), revenue_or_zero("sls_sales").alias("amount")), purpose="waits")
+    none = F.lit(0).cast("long")
+
+    def changes(spans: DataFrame, start: str, orders: Column, lines: Column, amount: Column) -> DataFrame:
+        both = [F.struct(F.col(day).alias("day"), (orders * sign).alias("orders"), (lines * sign).alias("lines"), (amount * sign).alias("amount"))
+                for day, sign in ((start, 1), ("stop", -1))]
+        return spans.select(F.explode(F.array(*both)).alias("c")).select("c.*", F.lit(None).cast("date").alias("oldest"))
+
+    by_order = waits.where("number is not null").groupBy("number", "start").agg(F.max("stop").alias("stop"))
+    by_day = waits.groupBy("start").agg(F.max("stop").alias("stop"))
+    days = _uncovered(by_day).select(
+        F.explode(F.sequence("since", F.date_sub("stop", 1))).alias("day"), none.alias("orders"), none.alias("lines"), none.alias("amount"),
+        F.col("start").alias("oldest"))
+    calendar = changes(_uncovered(by_order, "number"), "since", F.lit(1).cast("long"), none, none).union(
+        changes(waits, "start", none, F.col("lines"), F.col("amount"))).union(days).groupBy("day").agg(
+        *(F.sum(c).alias(c) for c in ("orders", "lines", "amount")), F.max("oldest").alias("oldest"))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return calendar.select("day", *(F.sum(c).over(so_far).alias(c) for c in ("orders", "lines", "amount")), "oldest").where(
+        "oldest is not null").select("day", "orders", "lines", "amount", F.datediff("day", "oldest").alias("oldest_days"))

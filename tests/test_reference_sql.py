@@ -36,6 +36,8 @@ CASES = [
     ("days_between_orders", reports.days_between_orders, gold_sql.DAYS_BETWEEN_ORDERS_SQL),
     ("customer_rfm_scores", reports.customer_rfm_scores, gold_sql.CUSTOMER_RFM_SCORES_SQL),
     ("product_pairs_in_orders", reports.product_pairs_in_orders, gold_sql.PRODUCT_PAIRS_IN_ORDERS_SQL),
+    ("open_order_backlog", reports.open_order_backlog, gold_sql.OPEN_ORDER_BACKLOG_SQL),
+    ("revenue_reconciliation", quality.revenue_reconciliation, quality_sql.REVENUE_RECONCILIATION_SQL),
     ("gender_conflicts", quality.gender_conflicts, quality_sql.GENDER_CONFLICTS_SQL),
     ("customer_key_conflicts", quality.customer_key_conflicts, quality_sql.CUSTOMER_KEY_CONFLICTS_SQL),
     ("orphan_sales", quality.orphan_sales, quality_sql.ORPHAN_SALES_SQL),
