@@ -13,8 +13,10 @@ separates those that merely share a passage or a template. What is still
 crowded is compared with its most typical member, the leader. If two similar
 documents differ from the leader in nothing alike, each of them is so close
 to the leader that it is linked with it. So only a document that is not
-linked with the leader still has to meet others, namely those that share
-enough differences (extra shingles, or missing ones) with it.
+linked with the leader still has to meet others, and all of those share
+differences (extra shingles, or missing ones) with it. They are posted again
+under the rarest of these and form smaller groups with leaders of their own,
+until no group is crowded.
 """
 
 from __future__ import annotations
@@ -33,6 +35,7 @@ from layerhouse.llm.textbytes import U64, list_array, mixed, odd_constants, row_
 from layerhouse.operators.staging import computed_once, staging_folder
 
 COORDINATES = 32
+TURNS = 12  # of leaders; members of groups that are crowded even then are compared pair by pair
 _COORDINATE_CODES = odd_constants(3, COORDINATES)
 
 
@@ -87,12 +90,14 @@ def _pairs_within(groups: DataFrame) -> DataFrame:
         "x", F.explode(F.slice("members", F.col("at") + 2, F.size("members"))).alias("y"))
 
 
-def _rarest(postings: DataFrame, key: str, length: Column) -> DataFrame:
+def _rarest(postings: DataFrame, key: str, length: Column, sought: Column | None = None) -> DataFrame:
     """Each document's rarest ``length`` keys that other documents hold too, and how many keys only it holds.
 
-    ``length`` may use ``n_keys``, the document's number of keys.
+    ``length`` may use ``n_keys``, the document's number of keys. With
+    ``sought``, keys held by no document for which it is true count as held by one alone.
     """
-    held = postings.groupBy(key).agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    held = postings.groupBy(key).agg(F.count(F.lit(1)).alias("holders"), F.bool_or(F.lit(True) if sought is None else sought).alias("sought"))
+    held = held.where("holders > 1 and sought").drop("sought")
     return postings.join(held, key).groupBy("id").agg(
         F.first("n_keys").alias("n_keys"), F.sort_array(F.collect_list(F.struct("holders", key))).alias("shared")
     ).withColumn("alone", F.col("n_keys") - F.size("shared")).select(
@@ -100,6 +105,40 @@ def _rarest(postings: DataFrame, key: str, length: Column) -> DataFrame:
     ).select("id", "n_keys", "alone", f"s.{key}")
 
 
+def _followers(stars: DataFrame, percent: int) -> DataFrame:
+    """What the members of crowds (b, q) have beyond their leaders (a, p), and what they lack.
+
+    ``close`` members have ``percent`` of their shingles in common with the leader, as all similar ones do.
+    """
+    return stars.select(
+        F.col("a").alias("leader"), F.col("b").alias("id"), "similar", F.size("q").alias("size"),
+        F.array_except("q", "p").alias("extra"), F.array_except("p", "q").alias("lacking"),
+    ).withColumn("close", 100 * (F.col("size") - F.size("extra")) >= percent * F.col("size"))
+
+
+def _posted_by_differences(followers: DataFrame, percent: int) -> DataFrame:
+    """Postings (id, alone, key) under which similar followers of a leader meet, unless both are similar to it.
+
+    A document of n shingles, c of them the leader's, shares at least
+    percent * n - c extra shingles with every document similar to it, or one
+    if that is less. Two close ones may share missing shingles instead: with
+    d differences, at least d - n * (1 - percent) / percent of any kind. So
+    they meet if each is posted under all but so many of its differences,
+    rarest first.
+    """
+    size, extra = F.col("size"), F.size("extra")
+    both = F.concat("extra", "lacking")
+
+    def posted(rows: DataFrame, kind: int, keys: Column, shared: Column) -> DataFrame:
+        keyed = rows.withColumn("shared", F.greatest(F.lit(1), F.ceil(shared))).select(
+            F.struct("leader", "id", "similar", "shared").alias("id"), F.size(keys).alias("n_keys"), F.explode(keys).alias("key"))
+        keyed = keyed.withColumn("key", F.xxhash64("id.leader", "key", F.lit(kind)))
+        return _rarest(keyed, "key", F.col("n_keys") - F.col("id.shared") + 1, ~F.col("id.similar")).select("id.id", "alone", "key")
+
+    return posted(followers, 0, F.col("extra"), (percent * size - 100 * (size - extra)) / 100).union(
+        posted(followers.where("close"), 1, both, (percent * F.size(both) - (100 - percent) * size) / percent))
+
+
 def similar_links(texts: DataFrame, percent: int = 85, words: int = 5, crowd: int = 16) -> tuple[DataFrame, DataFrame]:
     """Signatures of ``texts`` (doc_id, text) and the links between different shingle sets.
 
@@ -158,41 +197,26 @@ def similar_links(texts: DataFrame, percent: int = 85, words: int = 5, crowd: in
     size_class = F.floor(F.log(F.col("n_keys").cast("double")) / math.log(100 / percent))
     postings = postings.select("id", "alone", F.explode(F.array(size_class, size_class + 1)).alias("class"), "key").select(
         "id", "alone", F.xxhash64("class", "key").alias("key"))
-    postings = computed_once(postings, purpose="postings")
-    groups = postings.groupBy("key").agg(F.count(F.lit(1)).alias("holders"), F.min(F.struct("alone", "id")).alias("leader")).where("holders > 1")
-    few = postings.join(groups.where(F.col("holders") <= crowd), "key").groupBy("key").agg(F.sort_array(F.collect_set("id")).alias("members"))
-    _pairs_within(few).select(F.col("x").alias("a"), F.col("y").alias("b")).distinct().write.parquet(f"{folder}/pairs/1")
-
-    # Crowds: link with the leader, then meet under shared differences from it.
-    stars = compared(postings.join(groups.where(F.col("holders") > crowd), "key").where("id != leader.id").select(
-        F.col("leader.id").alias("a"), F.col("id").alias("b")).distinct())
-    extra, lacking = F.array_except("q", "p"), F.array_except("p", "q")
-    followers = computed_once(stars.select(
-        F.col("a").alias("leader"), F.col("b").alias("id"), "similar", F.size("q").alias("size"), extra.alias("extra"), lacking.alias("lacking")
-    ).withColumn("common", F.col("size") - F.size("extra")).withColumn("close", 100 * F.col("common") >= percent * F.col("size")), purpose="followers")
-    followers.where("similar").select(F.col("leader").alias("a"), F.col("id").alias("b")).write.parquet(f"{folder}/links/0")
-    missing = F.when(F.col("close"), F.col("lacking")).otherwise(F.array().cast("array<bigint>"))
-    sides = ["id", "size", "common", "close", (F.size("extra") + F.size("lacking")).alias("apart"), F.size(missing).alias("missing")]
-    differences = followers.select("leader", "similar", F.struct(*sides).alias("x"), F.explode(F.concat(
-        F.transform("extra", lambda k: F.struct(k.alias("key"), F.lit(True).alias("extra"))),
-        F.transform(missing, lambda k: F.struct(k.alias("key"), F.lit(False).alias("extra"))))).alias("d")).select("leader", "d.*", "x", "similar")
-    sizes = F.col("x.size") + F.col("y.size")
-    least_common = F.when(
-        F.col("x.close") & F.col("y.close"), (F.col("x.apart") + F.col("y.apart") - sizes * ((100 - percent) / (100 + percent))) / 2
-    ).otherwise(sizes * (percent / (100 + percent)) - F.least("x.common", "y.common")) - 1e-6
-    # Missing shingles count only for pairs that could do without a common extra one.
-    most_missing = F.least("x.missing", "y.missing")
-    may_lack = least_common <= most_missing
-    met = differences.where("not similar").drop("similar").join(
-        differences.withColumnsRenamed({"x": "y", "similar": "y_similar"}), ["leader", "key", "extra"]
-    ).where((F.col("y_similar") | (F.col("x.id") < F.col("y.id"))) & (F.col("extra") | may_lack))
-    shared = F.count_if("extra") + F.when(may_lack, F.count_if(~F.col("extra"))).otherwise(most_missing)
-    met.groupBy("leader", "x", "y").agg(shared.alias("shared")).where(F.col("shared") >= least_common).select(
-        F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct().write.parquet(f"{folder}/pairs/2")
-
-    pairs = spark.read.schema("a long, b long").parquet(*[f"{folder}/pairs/{i}" for i in range(3)])
-    compared(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()).where("similar").select("a", "b").write.parquet(f"{folder}/links/1")
-    links = spark.read.schema("a long, b long").parquet(f"{folder}/links/0", f"{folder}/links/1")
+    for turn in range(1, TURNS + 1):
+        postings = computed_once(postings, purpose="postings")
+        groups = postings.groupBy("key").agg(F.count(F.lit(1)).alias("holders"), F.min(F.struct("alone", "id")).alias("leader")).where("holders > 1")
+        few = postings.join(groups.where(F.col("holders") <= crowd), "key").groupBy("key").agg(F.sort_array(F.collect_set("id")).alias("members"))
+        _pairs_within(few).select(F.col("x").alias("a"), F.col("y").alias("b")).distinct().write.parquet(f"{folder}/pairs/{turn}")
+        crowds = postings.join(groups.where(F.col("holders") > crowd), "key")
+        followers = computed_once(_followers(compared(crowds.where("id != leader.id").select(
+            F.col("leader.id").alias("a"), F.col("id").alias("b")).distinct()), percent), purpose="followers")
+        followers.where("similar").select(F.col("leader").alias("a"), F.col("id").alias("b")).write.parquet(f"{folder}/links/{turn}")
+        if followers.where("not similar").isEmpty():
+            break
+        postings = _posted_by_differences(followers, percent)
+    else:
+        rest = computed_once(postings, purpose="postings")
+        rest.select("key", F.col("id").alias("a")).join(rest.select("key", F.col("id").alias("b")), "key").where("a < b").select(
+            "a", "b").distinct().write.parquet(f"{folder}/pairs/{TURNS + 1}")
+
+    pairs = spark.read.schema("a long, b long").parquet(f"{folder}/pairs/*")
+    compared(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()).where("similar").select("a", "b").write.parquet(f"{folder}/links/0")
+    links = spark.read.schema("a long, b long").parquet(f"{folder}/links/*")
     return signed.join(sets.drop("signature"), same, "left").select("doc_id", "n_shingles", "id"), links
 
 
