@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from layerhouse.plans import gold as G
 from layerhouse.plans.reports import load_gold
 from layerhouse.sources.extract import field_value, split_fields
 from layerhouse.streaming.arrivals import Snapshots
-from layerhouse.warehouse import LoadFailed, Warehouse
+from layerhouse.warehouse import LoadFailed, Warehouse, run_folder
 
 FOLDER = "sf0.001"
 
@@ -127,3 +128,16 @@ def test_a_long_quoted_field_is_split(spark):
     fields = F.transform(split_fields(F.col("line")), field_value)
     row = spark.createDataFrame([(line,)], "line string").select(fields.alias("f")).first()
     assert [len(f) for f in row.f] == [1, 100_002, 1]
+
+
+def test_jobs_write_to_the_shared_folder_that_a_cluster_has():
+    def session(warehouse, checkpoints, master="spark://host:7077"):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: checkpoints)
+        return SimpleNamespace(conf={"spark.sql.warehouse.dir": warehouse}, sparkContext=context)
+
+    default = "file:/home/user/spark-warehouse"
+    assert run_folder(session(default, "file:/shared/kept"), "silver").startswith("file:/shared/kept/layerhouse-silver-")
+    assert run_folder(session("/shared/tables", "/shared/kept"), "silver").startswith("/shared/tables/")
+    assert run_folder(session(default, "/shared/kept", "local[4]"), "silver").startswith(default)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        run_folder(session(default, None), "silver")
