@@ -9,6 +9,7 @@ customer or product adds at most one partial row per map task to a shuffle.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
@@ -100,14 +101,31 @@ def customers_by_country(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+#: Sales lines whose orders and buyers one task counts.
+LINES_PER_TASK = 250_000
+
+
 def monthly_sales_by_product_line(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly revenue, units, orders and buyers per product line."""
+    """Monthly revenue, units, orders and buyers per product line.
+
+    Every fact row is dealt to tasks twice, by its order (with the amounts)
+    and by its customer. The number of tasks follows the number of sales
+    lines, so the ids that one task must remember do not grow with the fact.
+    """
     s = star(spark, folder, product_attrs=("product_line",)).where(F.col("order_date").isNotNull())
-    return s.groupBy(month_start("order_date").alias("month"), "product_line").agg(
-        revenue_sum().alias("revenue"),
-        revenue_sum("quantity").alias("quantity"),
-        F.countDistinct("order_number").alias("orders"),
-        F.countDistinct("customer_key").alias("customers"),
+    order = F.struct("order_number", F.lit(None).cast("long").alias("customer_key"), "sales_amount", "quantity")
+    none = F.lit(None).cast("int")
+    buyer = F.struct(F.lit(None).cast("string").alias("order_number"), "customer_key", none.alias("sales_amount"), none.alias("quantity"))
+    ids = s.select(month_start("order_date").alias("month"), "product_line", F.inline(F.array(order, buyer)))
+    keys = ["month", "product_line", "order_number", "customer_key"]
+    lines = read_table(spark, folder, CRM_SALES).count()
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(lines / LINES_PER_TASK))
+    per_id = ids.repartition(tasks, *keys).groupBy(*keys).agg(revenue_sum().alias("revenue"), revenue_sum("quantity").alias("quantity"))
+    return per_id.groupBy("month", "product_line").agg(
+        F.sum("revenue").alias("revenue"),
+        F.sum("quantity").alias("quantity"),
+        F.count("order_number").alias("orders"),
+        F.count("customer_key").alias("customers"),
     )
 
 

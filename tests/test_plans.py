@@ -39,6 +39,14 @@ def test_dimensions_are_never_moved_to_a_single_partition(spark):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+def test_monthly_orders_and_buyers_are_counted_by_more_tasks_in_a_larger_fact(spark, monkeypatch):
+    lines = spark.read.parquet(f"{data_dir('sf0.001')}/{FACT_FILE}").count()
+    monkeypatch.setattr(reports, "LINES_PER_TASK", 10)
+    plan = _plan(reports.monthly_sales_by_product_line(spark, data_dir("sf0.001")))
+    assert f", {-(-lines // 10)}), REPARTITION_BY_NUM" in plan
+    assert "Expand" not in plan
+
+
 def test_silver_sales_has_no_shuffle(spark):
     plan = _plan(builds.silver_sales(spark, data_dir("sf0.001")))
     assert "Exchange" not in plan
