@@ -3,7 +3,7 @@
 Words are summed by source, language and topic. Iterative proportional
 fitting scales these cells until the totals of every source, language and
 topic meet their targets at once. A cell's factor says how often each of its
-documents is wanted. Topics are clusters of word use, fitted on a bounded sample.
+documents is wanted. Topics are clusters of word use, fitted on all documents.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ from layerhouse.operators.staging import RoundTables, computed_once
 
 TOPICS = 8
 FEATURES = 256
-SAMPLE_DOCUMENTS = 4_000
+#: Word use is kept in whole parts of its largest value, so sums don't depend on their order.
+PARTS = 65_535
 COLUMNS = ("source", "lang", "topic")
 #: More cells than this are raked as tables.
 CELLS_IN_MEMORY = 50_000
@@ -40,29 +41,60 @@ def word_use(texts: TextSlice) -> tuple[np.ndarray, np.ndarray]:
     return np.sqrt(use / np.maximum(counts, 1)[:, None]), counts
 
 
-def fit_topics(docs: DataFrame) -> np.ndarray:
-    """Centres of word use from at most ``SAMPLE_DOCUMENTS`` documents, drawn by a hash of their id."""
-    draw = F.xxhash64("doc_id")
-    known = docs.where("doc_id is not null")
-    last = known.select(draw.alias("draw")).orderBy("draw").limit(SAMPLE_DOCUMENTS).agg(F.max("draw")).first()[0]
+def fit_topics(docs: DataFrame, rounds: int = 20) -> np.ndarray:
+    """Centres of the word use of all ``docs``, by k-means over angles; equal word use counts once.
 
-    def use(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Word use is stored once, and every round sums it by nearest centre where
+    it lies. First centres are drawn in proportion to their distance from the
+    centres before, by a hash of the word use.
+    """
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_slices(batch.column(0)):
-                yield pa.RecordBatch.from_arrays([pa.array([u.astype(np.float32).tobytes() for u in word_use(texts)[0]], pa.binary())], names=["use"])
+                use, counts = word_use(texts)
+                parts = np.rint(use[counts > 0] * PARTS).astype(np.uint16)
+                yield pa.RecordBatch.from_arrays([pa.array([u.tobytes() for u in parts], pa.binary())], names=["use"])
+
+    def points_of(batch: pa.RecordBatch) -> np.ndarray:
+        return np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint16).reshape(-1, FEATURES).astype(np.float64)
 
-    drawn = known.where(draw <= F.lit(last)).limit(SAMPLE_DOCUMENTS).select(F.col("text").cast("string")) if last is not None else None
-    rows = [np.frombuffer(r.use, np.float32) for r in drawn.mapInArrow(use, "use binary").collect()] if drawn else []
-    if not rows:
+    points = computed_once(docs.select(F.col("text").cast("string")).mapInArrow(measure, "use binary").distinct(), purpose="word-use")
+    centres = np.zeros((0, FEATURES))
+
+    def draws(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                far = 1 - (points_of(batch) @ centres.T / PARTS).max(axis=1, initial=0)
+                chance = (batch.column(1).to_numpy().astype(np.float64) + 1) / (1 << 52)
+                turn = np.where(far > 1e-6, -np.log(chance) / np.maximum(far, 1e-6), np.inf)
+                first = int(np.argmin(turn))
+                yield pa.RecordBatch.from_arrays([pa.array(turn[first:first + 1]), batch.column(0).slice(first, 1)], names=["turn", "use"])
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((len(centres), FEATURES))
+        for batch in batches:
+            found = points_of(batch)
+            total += np.eye(len(centres))[np.argmax(found @ centres.T, axis=1)].T @ found
+        topic, feature = np.nonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(topic), pa.array(feature), pa.array(total[topic, feature].astype(np.int64))], names=["topic", "feature", "total"])
+
+    while len(centres) < TOPICS:
+        drawn = points.select("use", F.pmod(F.xxhash64("use", F.lit(len(centres))), F.lit((1 << 52) - 1)).alias("draw"))
+        best = drawn.mapInArrow(draws, "turn double, use binary").where(F.col("turn") < float("inf")).orderBy("turn", "use").first()
+        if best is None:
+            break
+        centre = np.frombuffer(best.use, np.uint16).astype(np.float64)
+        centres = np.vstack([centres, centre / np.linalg.norm(centre)])
+    if not len(centres):
         return np.zeros((1, FEATURES))
-    points = np.unique(np.stack(rows), axis=0)
-    centres = points[:1]
-    while len(centres) < min(TOPICS, len(points)):  # start from points far apart
-        centres = np.vstack([centres, points[np.argmin((points @ centres.T).max(axis=1))]])
-    for _ in range(20):
-        nearest = np.argmax(points @ centres.T, axis=1)
-        sums = np.stack([points[nearest == t].sum(axis=0) if (nearest == t).any() else centres[t] for t in range(len(centres))])
-        centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+    for _ in range(rounds):
+        before, total = centres, np.zeros(centres.shape)
+        for row in points.mapInArrow(sums, "topic long, feature long, total long").groupBy("topic", "feature").agg(F.sum("total").alias("total")).collect():
+            total[row.topic, row.feature] = row.total
+        norms = np.linalg.norm(total, axis=1, keepdims=True)
+        centres = np.where(norms > 0, total / np.maximum(norms, 1), before)
+        if np.abs(centres - before).max() < 1e-3:
+            break
     return centres
 
 
