@@ -16,13 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from layerhouse.llm.textbytes import U64, TextSlice, text_slices, words_of
+from layerhouse.llm.textbytes import SMALL_SLICE, U64, TextSlice, text_slices, words_of
 from layerhouse.operators.staging import RoundTables, computed_once
 
 TOPICS = 8
 FEATURES = 256
 #: Word use is kept in whole parts of its largest value, so sums don't depend on their order.
 PARTS = 65_535
+#: Rows of word use that are compared with the centres at a time.
+POINTS = 1_000
 COLUMNS = ("source", "lang", "topic")
 #: More cells than this are raked as tables.
 CELLS_IN_MEMORY = 50_000
@@ -50,30 +52,31 @@ def fit_topics(docs: DataFrame, rounds: int = 20) -> np.ndarray:
     """
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in text_slices(batch.column(0)):
+            for texts in text_slices(batch.column(0), SMALL_SLICE):
                 use, counts = word_use(texts)
                 parts = np.rint(use[counts > 0] * PARTS).astype(np.uint16)
                 yield pa.RecordBatch.from_arrays([pa.array([u.tobytes() for u in parts], pa.binary())], names=["use"])
 
-    def points_of(batch: pa.RecordBatch) -> np.ndarray:
-        return np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint16).reshape(-1, FEATURES).astype(np.float64)
+    def points_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, POINTS):
+                part = batch.slice(first, POINTS)
+                yield part, np.frombuffer(b"".join(part.column(0).to_pylist()), np.uint16).reshape(-1, FEATURES).astype(np.float64)
 
     points = computed_once(docs.select(F.col("text").cast("string")).mapInArrow(measure, "use binary").distinct(), purpose="word-use")
     centres = np.zeros((0, FEATURES))
 
     def draws(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                far = 1 - (points_of(batch) @ centres.T / PARTS).max(axis=1, initial=0)
-                chance = (batch.column(1).to_numpy().astype(np.float64) + 1) / (1 << 52)
-                turn = np.where(far > 1e-6, -np.log(chance) / np.maximum(far, 1e-6), np.inf)
-                first = int(np.argmin(turn))
-                yield pa.RecordBatch.from_arrays([pa.array(turn[first:first + 1]), batch.column(0).slice(first, 1)], names=["turn", "use"])
+        for part, found in points_of(batches):
+            far = 1 - (found @ centres.T / PARTS).max(axis=1, initial=0)
+            chance = (part.column(1).to_numpy().astype(np.float64) + 1) / (1 << 52)
+            turn = np.where(far > 1e-6, -np.log(chance) / np.maximum(far, 1e-6), np.inf)
+            first = int(np.argmin(turn))
+            yield pa.RecordBatch.from_arrays([pa.array(turn[first:first + 1]), part.column(0).slice(first, 1)], names=["turn", "use"])
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(centres), FEATURES))
-        for batch in batches:
-            found = points_of(batch)
+        for _, found in points_of(batches):
             total += np.eye(len(centres))[np.argmax(found @ centres.T, axis=1)].T @ found
         topic, feature = np.nonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(topic), pa.array(feature), pa.array(total[topic, feature].astype(np.int64))], names=["topic", "feature", "total"])
@@ -105,7 +108,7 @@ def with_topics(docs: DataFrame, centres: np.ndarray) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in text_slices(batch.column(at)):
+            for texts in text_slices(batch.column(at), SMALL_SLICE):
                 use, counts = word_use(texts)
                 topics = pa.array([str(t) for t in np.argmax(use @ centres.T, axis=1)], pa.string())
                 yield pa.RecordBatch.from_arrays(

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from layerhouse.llm.components import linked_components
-from layerhouse.llm.textbytes import U64, list_array, mixed, odd_constants, row_minima, shingles_of, text_slices, words_of
+from layerhouse.llm.textbytes import SMALL_SLICE, U64, list_array, mixed, odd_constants, row_minima, shingles_of, text_slices, words_of
 from layerhouse.operators.staging import computed_once, staging_folder
 
 COORDINATES = 32
@@ -53,7 +53,7 @@ def _distinct_per_row(hashes: np.ndarray, bounds: np.ndarray) -> list[np.ndarray
 def _signatures(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in text_slices(batch.column(1)):
+            for texts in text_slices(batch.column(1), SMALL_SLICE):
                 hashes, bounds = shingles_of(words_of(texts), words)
                 signature = np.empty((len(bounds) - 1, COORDINATES), np.int32)
                 for k, code in enumerate(_COORDINATE_CODES):
@@ -73,7 +73,7 @@ def _signatures(words: int):
 def _shingle_sets(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in text_slices(batch.column(1)):
+            for texts in text_slices(batch.column(1), SMALL_SLICE):
                 sets = _distinct_per_row(*shingles_of(words_of(texts), words))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(texts.first, len(sets)), list_array([s.view(np.int64) for s in sets], pa.int64())],

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerhouse.llm.token_counts import counter_of
-from layerhouse.llm.textbytes import text_slices
+from layerhouse.llm.textbytes import SMALL_SLICE, text_slices
 
 PERMITTED = (2048, 4096, 8192)
 #: What starting a sequence costs, in tokens.
@@ -95,7 +95,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, permitted: tuple[int, .
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counter = counter_of(definition.value)
-            tokens = np.concatenate([counter.counts(texts) for texts in text_slices(batch.column(1))] or [np.zeros(0, np.int64)])
+            tokens = np.concatenate([counter.counts(texts) for texts in text_slices(batch.column(1), SMALL_SLICE)] or [np.zeros(0, np.int64)])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(tokens)], names=["doc_id", "n_tokens"])
 
     lengths = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from layerhouse.llm.samples import fitted_by_shard, held_out, training_sample
-from layerhouse.llm.textbytes import U64, TextSlice, mixed, text_slices, words_of
+from layerhouse.llm.textbytes import SMALL_SLICE, U64, TextSlice, mixed, text_slices, words_of
 
 WEIGHTS = 1 << 20
 SCALE = 8.0
@@ -60,7 +60,7 @@ def _fit(passes: int, rate: float = 0.3, l1: float = 1e-4, l2: float = 1e-3):
         rows = []
         for batch in batches:
             labels = batch.column(1).to_numpy()
-            for texts in text_slices(batch.column(0)):
+            for texts in text_slices(batch.column(0), SMALL_SLICE):
                 features, bounds = features_of(texts)
                 for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
                     at, count = np.unique(features[:, a:b], return_counts=True)
@@ -105,7 +105,7 @@ def quality_scores(docs: DataFrame, weights: np.ndarray) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in text_slices(batch.column(at)):
+            for texts in text_slices(batch.column(at), SMALL_SLICE):
                 scores = scores_of(texts, model.value)
                 yield pa.RecordBatch.from_arrays([*batch.slice(texts.first, len(scores)).columns, pa.array(scores)], names=[*batch.schema.names, "score"])
     return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField("score", T.DoubleType())]))

@@ -16,6 +16,8 @@ import numpy as np
 import pyarrow as pa
 
 U64 = np.uint64
+#: Hashing takes some 30 bytes for each byte of a slice, in every Python worker; jobs that run when memory is short take slices of this size.
+SMALL_SLICE = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
 _SPREAD = U64(0xD6E8FEB86659FD93)
 
@@ -73,7 +75,7 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of the hash base and of its inverse."""
-    up, down = _powers(1 << max(21, (n - 1).bit_length()))
+    up, down = _powers(1 << max(20, (n - 1).bit_length()))
     return up[:n], down[:n]
 
 
